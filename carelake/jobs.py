@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import ingest
-from carelake.plans import analyses, voting
+from carelake.plans import analyses, profiles, quality, report, voting
 from carelake.sources.feeds import (
     DIAGNOSIS_FEED,
     LEGACY_DIAGNOSIS_FEED,
@@ -149,3 +149,116 @@ def epidemic_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epidemic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return voting.epidemic_runs(epidemic_months(spark, data_dir))
+
+
+# --- profiles ---------------------------------------------------------------
+
+def month_top_diagnosis_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.month_top_diagnosis_by_rows(diagnoses(spark, data_dir))
+
+
+def doctor_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.doctor_monthly_load(diagnoses(spark, data_dir))
+
+
+def prescription_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.prescription_sizes(prescriptions(spark, data_dir))
+
+
+def medicine_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.medicine_usage_by_month(diagnoses(spark, data_dir), prescriptions(spark, data_dir))
+
+
+def diagnosis_prescription_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.diagnosis_prescription_join(
+        diagnoses(spark, data_dir), prescriptions(spark, data_dir)
+    )
+
+
+def patient_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.patient_visit_summary(diagnoses(spark, data_dir), patients(spark, data_dir))
+
+
+def diagnosis_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.diagnosis_year_over_year(diagnoses(spark, data_dir))
+
+
+# --- data quality -----------------------------------------------------------
+
+def diagnosis_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.diagnosis_line_faults(
+        read_feed(spark, data_dir, DIAGNOSIS_FEED), read_feed(spark, data_dir, LEGACY_DIAGNOSIS_FEED)
+    )
+
+
+def prescription_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.prescription_line_faults(
+        read_feed(spark, data_dir, PRESCRIPTION_FEED),
+        read_feed(spark, data_dir, LEGACY_PRESCRIPTION_FEED),
+    )
+
+
+def legacy_diagnosis_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed good rows of the legacy diagnosis export (faulty lines go to its quarantine)."""
+    rows, _ = quality.legacy_diagnosis_import(read_feed(spark, data_dir, LEGACY_DIAGNOSIS_FEED))
+    return rows
+
+
+def legacy_prescription_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed good rows of the legacy prescription export (faulty lines go to its quarantine)."""
+    rows, _ = quality.legacy_prescription_import(
+        read_feed(spark, data_dir, LEGACY_PRESCRIPTION_FEED)
+    )
+    return rows
+
+
+def unknown_patient_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_patient_diagnoses(diagnoses(spark, data_dir), patients(spark, data_dir))
+
+
+def dangling_prescription_refs(spark: SparkSession, data_dir: str, none_id: int = 0) -> DataFrame:
+    return quality.dangling_prescription_refs(
+        diagnoses(spark, data_dir), prescriptions(spark, data_dir), none_id
+    )
+
+
+def orphan_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_prescriptions(prescriptions(spark, data_dir), diagnoses(spark, data_dir))
+
+
+def duplicate_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_patient_ids(patients(spark, data_dir))
+
+
+def patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.patient_upsert(patients(spark, data_dir, keep_arrival=True))
+
+
+def repeated_diagnosis_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_diagnosis_lines(read_feed(spark, data_dir, DIAGNOSIS_FEED))
+
+
+def nonstandard_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.nonstandard_dates(patients(spark, data_dir), diagnoses(spark, data_dir))
+
+
+def diagnosis_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.diagnosis_text_variants(diagnoses(spark, data_dir))
+
+
+# --- the batch report -------------------------------------------------------
+
+def answer_report(
+    spark: SparkSession, data_dir: str, birth_year: int = 1999, year: int = 2024
+) -> DataFrame:
+    """Load and validate the three feeds, publish the views and emit the seven answer lines."""
+    return report.answer_report(
+        spark,
+        patients(spark, data_dir),
+        prescriptions(spark, data_dir),
+        diagnoses(spark, data_dir, doctor_text=True),
+        read_feed(spark, data_dir, PRESCRIPTION_FEED),
+        read_feed(spark, data_dir, DIAGNOSIS_FEED),
+        birth_year,
+        year,
+    )

@@ -29,3 +29,53 @@ def joined_pair_counts(
     lc = left.groupBy(*lk, on).agg(F.count(F.lit(1)).alias("_ln"))
     rc = right.groupBy(on, *rk).agg(F.count(F.lit(1)).alias("_rn"))
     return lc.join(rc, on).select(*lk, on, *rk, (F.col("_ln") * F.col("_rn")).alias(alias))
+
+
+def hot_keys(df: DataFrame, on: str, rows_per_task: int, max_keys: int) -> DataFrame:
+    """Keys of ``df`` with more than ``rows_per_task`` rows, with how many pieces to split each into.
+
+    The result is capped at the ``max_keys`` heaviest keys (a distributed
+    top-k), so it is safe to broadcast whatever the input size; lighter keys
+    are left to adaptive execution's skew-join splitting.
+    """
+    counts = df.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    heavy = counts.where(F.col("_n") > rows_per_task).orderBy(F.col("_n").desc()).limit(max_keys)
+    return heavy.select(on, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_pieces"))
+
+
+def skew_aware_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    how: str = "inner",
+    rows_per_task: int = 2_000_000,
+    max_hot_keys: int = 1000,
+) -> DataFrame:
+    """Equi-join on ``on`` that splits hot keys of the left side across tasks.
+
+    A key with more left rows than ``rows_per_task`` is salted: each of its
+    left rows goes to one of ``pieces`` sub-keys chosen by a hash of the row,
+    and its right rows are copied once per piece.  Every output pair is still
+    produced exactly once, but a key holding a third of the data no longer
+    lands in one task.  Cold keys join as usual (piece 0).  ``how`` may be
+    'inner' or 'left'.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_aware_join supports inner and left joins")
+    hot = F.broadcast(hot_keys(left, on, rows_per_task, max_hot_keys))
+    lcols = left.columns
+    salted_left = left.join(hot, on, "left").withColumn(
+        "_piece",
+        F.when(F.col("_pieces").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*[F.col(c) for c in lcols]), F.col("_pieces")).cast("int")
+        ),
+    ).drop("_pieces")
+    copied_right = right.join(hot, on, "left").withColumn(
+        "_piece",
+        F.explode(
+            F.when(F.col("_pieces").isNull(), F.array(F.lit(0))).otherwise(
+                F.sequence(F.lit(0), F.col("_pieces") - 1)
+            )
+        ),
+    ).drop("_pieces")
+    return salted_left.join(copied_right, [on, "_piece"], how).drop("_piece")
