@@ -98,3 +98,46 @@ def answer_report(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB over the raw line tables) for the whole report.
+
+def _report_sql() -> str:
+    from carelake.plans.sql_parts import DIAGNOSES_CTE, PATIENTS_CTE, PRESCRIPTIONS_CTE, with_ctes
+    from carelake.plans.voting import EPIDEMIC_SUMMARY_TEXT_SQL
+
+    summary = EPIDEMIC_SUMMARY_TEXT_SQL.split("\nSELECT COALESCE", 1)[1]
+    votes_ctes = EPIDEMIC_SUMMARY_TEXT_SQL.split("\nSELECT COALESCE", 1)[0].split(DIAGNOSES_CTE, 1)[1]
+    return with_ctes(DIAGNOSES_CTE, PRESCRIPTIONS_CTE, PATIENTS_CTE) + votes_ctes + """
+, answers AS (
+  SELECT 1 AS position, 'q21' AS label,
+         CAST((SELECT COUNT(*) FROM patients WHERE birthYear = 1999) AS VARCHAR) AS value
+  UNION ALL
+  SELECT 2, 'q22', (SELECT date FROM diagnoses WHERE diagYear = 2024 GROUP BY date
+                    ORDER BY COUNT(*) DESC, date LIMIT 1)
+  UNION ALL
+  SELECT 3, 'q23', (SELECT d.date FROM diagnoses d JOIN prescriptions p USING (prescriptionId)
+                    WHERE d.diagYear = 2024 GROUP BY d.date, prescriptionId
+                    ORDER BY COUNT(*) DESC, d.date, prescriptionId LIMIT 1)
+  UNION ALL
+  SELECT 4, 'q31', CAST((SELECT COUNT(*) FROM patients
+                         WHERE split_part(dateOfBirth, '-', 1) = '1999') AS VARCHAR)
+  UNION ALL
+  SELECT 5, 'q32', (SELECT date FROM diagnoses WHERE split_part(date, '-', 1) = '2024'
+                    GROUP BY date ORDER BY COUNT(*) DESC, date LIMIT 1)
+  UNION ALL
+  SELECT 6, 'q33', (SELECT d.date
+                    FROM (SELECT f[3] AS date, f[5] AS pid FROM diagnosis_fields) d
+                    JOIN (SELECT f[1] AS pid FROM prescription_fields) p USING (pid)
+                    WHERE split_part(d.date, '-', 1) = '2024' GROUP BY d.date, pid
+                    ORDER BY COUNT(*) DESC, d.date, pid LIMIT 1)
+  UNION ALL
+  SELECT 7, 'q4', (SELECT COALESCE""" + summary.replace("AS summary", "") + """)
+)
+SELECT CAST(position AS INTEGER) AS position, label, value,
+       '>> [' || label || ': ' || value || ']' AS line
+FROM answers WHERE value IS NOT NULL
+"""
+
+
+ANSWER_REPORT_SQL = _report_sql()
