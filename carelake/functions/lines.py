@@ -29,6 +29,22 @@ def split_fields(line: Column | str) -> Column:
     return F.split(_col(line), ",", -1)
 
 
+def line_field(line: Column | str, position: int) -> Column:
+    """Field at a 1-based position of a comma-separated line, '' when the line is shorter.
+
+    ``split_part`` scans the text once and allocates no array, so typing
+    many fields of one line stays cheap even when Catalyst inlines the
+    expression into several filters and projections.
+    """
+    return F.split_part(_col(line), F.lit(","), F.lit(position))
+
+
+def field_count(line: Column | str) -> Column:
+    """Number of comma-separated fields, counting empty and trailing ones (a blank line has 1)."""
+    t = _col(line)
+    return F.length(t) - F.length(F.replace(t, F.lit(","), F.lit(""))) + 1
+
+
 def field(fields: Column, position: int) -> Column:
     """Field at a 1-based position, null when the line is shorter."""
     return F.get(fields, position - 1)

@@ -5,8 +5,11 @@ typed with total expressions (see ``carelake.functions.lines``).  Whether a
 line is acceptable is a column too, a *reason* that is null for a good line,
 so one scan can type rows, route rejects to a quarantine and check a feed.
 
-Validation is an explicit, single aggregate over the line column.  Typing
-failures are not relied on to raise: Catalyst prunes unused columns, so a bad
+A load validates its feed in one of two ways.  Inline (the default), a filter
+raises on the first untypeable row in the same pass that types the rows, so
+the job reading the load fails and commits nothing.  Eagerly, one aggregate
+over the feed counts the faulty lines before any work starts.  Typing failures
+alone are never relied on to raise: Catalyst prunes unused columns, so a bad
 value in a column a query never reads would otherwise pass silently.
 """
 
@@ -15,9 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.lines import date_part, field, is_digits, split_fields, strict_int
-
-_F = "_fields"
+from carelake.functions.lines import date_part, field_count, is_digits, line_field, strict_int
 
 PATIENT_COLUMNS = (
     "file_name", "line_no", "patientId", "patientName", "address", "dateOfBirth",
@@ -36,11 +37,64 @@ class FeedValidationError(ValueError):
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(_F, split_fields("line"))
+    return lines
+
+
+def _int(text: Column, checked: bool) -> Column:
+    """Integer value of a field; ``checked`` means the line already passed validation."""
+    return text.try_cast("int") if checked else strict_int(text)
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a feed over all cores when its scan yields fewer tasks than cores.
+
+    A feed stored as a few large row groups scans in a few tasks; parsing is
+    the expensive step, so such input is redistributed round-robin first.  A
+    feed of many files already scans in parallel and is left untouched.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def _assert_valid(df: DataFrame, reason: Column, feed: str) -> DataFrame:
+    """Fail the running job at the first row whose reason is not null.
+
+    The check is a filter, so it is evaluated on every row the job reads and
+    cannot be pruned away like an unused column; a failing write job commits
+    nothing.
+    """
+    message = F.concat(
+        F.lit(f"{feed} feed: line cannot be typed ("), reason, F.lit(") at "),
+        F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"),
+    )
+    return df.where(F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(message)))
 
 
 def _f(n: int) -> Column:
-    return field(F.col(_F), n)
+    return line_field(F.col("line"), n)
+
+
+def _field_count() -> Column:
+    return field_count(F.col("line"))
+
+
+# Fast paths: whole-line patterns that every well-formed line of a feed matches
+# in one regex pass.  Integers of at most nine digits always fit in 32 bits; a
+# date part cannot carry a '-' sign because '-' separates the parts.  A line
+# that misses its fast path is not necessarily bad - it gets the field-by-field
+# checks below, which find its first problem (or none, e.g. for a ten-digit id
+# within range).
+_INT9 = r"[+-]?[0-9]{1,9}"
+_DATE = r"\+?[0-9]{1,9}-\+?[0-9]{1,9}-\+?[0-9]{1,9}(?:-[^,]*)?"
+DIAGNOSIS_FAST_PATTERN = rf"(?s)\A{_INT9},{_INT9},{_DATE},[^,]*,{_INT9}(?:,.*)?\z"
+PRESCRIPTION_FAST_PATTERN = rf"(?s)\A{_INT9},{_INT9},.*\z"
+KEPT_PATIENT_FAST_PATTERN = rf"(?s)\A[0-9]{{1,9}},[^,]*,[^,]*,{_DATE}\z"
+
+
+def _unless_fast(pattern: str, detailed: Column) -> Column:
+    return F.when(F.col("line").rlike(pattern), F.lit(None).cast("string")).otherwise(detailed)
 
 
 def _date_parts_ok(date_text: Column) -> Column:
@@ -56,29 +110,34 @@ def _date_parts_ok(date_text: Column) -> Column:
 def patient_drop_reason() -> Column:
     """Why the patient load silently drops a line: 'field_count', 'patient_id' or null."""
     return (
-        F.when(F.size(F.col(_F)) != 4, F.lit("field_count"))
+        F.when(_field_count() != 4, F.lit("field_count"))
         .when(~is_digits(_f(1)), F.lit("patient_id"))
     )
 
 
-def patient_fault_reason() -> Column:
-    """Why a line the patient load keeps cannot be typed (fails the run), else null."""
+def patient_field_checks() -> Column:
+    """Field-by-field check of a kept patient line: 'patient_id', 'date' or null."""
     return (
         F.when(strict_int(_f(1)).isNull(), F.lit("patient_id"))
         .when(~_date_parts_ok(_f(4)), F.lit("date"))
     )
 
 
-def _typed_patient_columns() -> list[Column]:
+def patient_fault_reason() -> Column:
+    """Why a line the patient load keeps cannot be typed (fails the run), else null."""
+    return _unless_fast(KEPT_PATIENT_FAST_PATTERN, patient_field_checks())
+
+
+def _typed_patient_columns(checked: bool = False) -> list[Column]:
     dob = _f(4)
     return [
-        strict_int(_f(1)).alias("patientId"),
+        _int(_f(1), checked).alias("patientId"),
         _f(2).alias("patientName"),
         _f(3).alias("address"),
         dob.alias("dateOfBirth"),
-        strict_int(date_part(dob, 1)).alias("birthYear"),
-        strict_int(date_part(dob, 2)).alias("birthMonth"),
-        strict_int(date_part(dob, 3)).alias("birthDay"),
+        _int(date_part(dob, 1), checked).alias("birthYear"),
+        _int(date_part(dob, 2), checked).alias("birthMonth"),
+        _int(date_part(dob, 3), checked).alias("birthDay"),
     ]
 
 
@@ -97,7 +156,7 @@ def patient_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def type_patients(lines: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    """Typed patient rows for the kept lines, without validation."""
+    """Typed patient rows for the kept lines, without validation (bad values become null)."""
     extra = ["arrived_at"] if keep_arrival else []
     return kept_patient_lines(lines).select(
         "file_name", "line_no", *_typed_patient_columns(), *extra
@@ -113,27 +172,41 @@ def patient_faults(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_patients(lines: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    """Validated, typed patients; raises FeedValidationError on an untypeable kept line."""
-    assert_no_faults(patient_faults(lines), "patient")
-    return type_patients(lines, keep_arrival)
+def load_patients(lines: DataFrame, keep_arrival: bool = False, validate: str = "inline") -> DataFrame:
+    """Validated, typed patients (malformed lines silently dropped).
+
+    ``validate='inline'`` fails the job that reads the result at the first
+    kept line with a bad id or date, in the same pass that types it;
+    ``'eager'`` checks the whole feed now and raises FeedValidationError.
+    """
+    extra = ["arrived_at"] if keep_arrival else []
+    if validate == "eager":
+        assert_no_faults(patient_faults(lines), "patient")
+        return type_patients(lines, keep_arrival)
+    kept = _assert_valid(kept_patient_lines(spread(lines)), patient_fault_reason(), "patient")
+    return kept.select("file_name", "line_no", *_typed_patient_columns(checked=True), *extra)
 
 
 # --- prescriptions ----------------------------------------------------------
 
-def prescription_fault_reason() -> Column:
-    """First problem of a prescription line: 'field_count', 'prescription_id', 'medicine_id'."""
+def prescription_field_checks() -> Column:
+    """Field-by-field check of a prescription line, in check order."""
     return (
-        F.when(F.size(F.col(_F)) < 3, F.lit("field_count"))
+        F.when(_field_count() < 3, F.lit("field_count"))
         .when(strict_int(_f(1)).isNull(), F.lit("prescription_id"))
         .when(strict_int(_f(2)).isNull(), F.lit("medicine_id"))
     )
 
 
-def _typed_prescription_columns() -> list[Column]:
+def prescription_fault_reason() -> Column:
+    """First problem of a prescription line: 'field_count', 'prescription_id', 'medicine_id'."""
+    return _unless_fast(PRESCRIPTION_FAST_PATTERN, prescription_field_checks())
+
+
+def _typed_prescription_columns(checked: bool = False) -> list[Column]:
     return [
-        strict_int(_f(1)).alias("prescriptionId"),
-        strict_int(_f(2)).alias("medicineId"),
+        _int(_f(1), checked).alias("prescriptionId"),
+        _int(_f(2), checked).alias("medicineId"),
         _f(3).alias("dosage"),
     ]
 
@@ -152,21 +225,24 @@ def type_prescriptions(lines: DataFrame, only_valid: bool = False) -> DataFrame:
     df = _with_fields(lines)
     if only_valid:
         df = df.where(prescription_fault_reason().isNull())
-    return df.select("file_name", "line_no", *_typed_prescription_columns())
+    return df.select("file_name", "line_no", *_typed_prescription_columns(checked=only_valid))
 
 
-def load_prescriptions(lines: DataFrame) -> DataFrame:
-    """Validated, typed prescriptions; raises FeedValidationError on any bad line."""
-    assert_no_faults(prescription_faults(lines), "prescription")
-    return type_prescriptions(lines)
+def load_prescriptions(lines: DataFrame, validate: str = "inline") -> DataFrame:
+    """Validated, typed prescriptions; any untypeable line fails the run (see load_patients)."""
+    if validate == "eager":
+        assert_no_faults(prescription_faults(lines), "prescription")
+        return type_prescriptions(lines)
+    df = _assert_valid(_with_fields(spread(lines)), prescription_fault_reason(), "prescription")
+    return df.select("file_name", "line_no", *_typed_prescription_columns(checked=True))
 
 
 # --- diagnoses --------------------------------------------------------------
 
-def diagnosis_fault_reason() -> Column:
-    """First problem of a diagnosis line, in check order, or null for a good line."""
+def diagnosis_field_checks() -> Column:
+    """Field-by-field check of a diagnosis line, in check order."""
     return (
-        F.when(F.size(F.col(_F)) < 5, F.lit("field_count"))
+        F.when(_field_count() < 5, F.lit("field_count"))
         .when(strict_int(_f(1)).isNull(), F.lit("patient_id"))
         .when(strict_int(_f(2)).isNull(), F.lit("doctor_id"))
         .when(~_date_parts_ok(_f(3)), F.lit("date"))
@@ -174,17 +250,22 @@ def diagnosis_fault_reason() -> Column:
     )
 
 
-def _typed_diagnosis_columns(doctor_text: bool = False) -> list[Column]:
+def diagnosis_fault_reason() -> Column:
+    """First problem of a diagnosis line, in check order, or null for a good line."""
+    return _unless_fast(DIAGNOSIS_FAST_PATTERN, diagnosis_field_checks())
+
+
+def _typed_diagnosis_columns(doctor_text: bool = False, checked: bool = False) -> list[Column]:
     date = _f(3)
     cols = [
-        strict_int(_f(1)).alias("patientId"),
-        strict_int(_f(2)).alias("doctorId"),
+        _int(_f(1), checked).alias("patientId"),
+        _int(_f(2), checked).alias("doctorId"),
         date.alias("date"),
         _f(4).alias("diagnosis"),
-        strict_int(_f(5)).alias("prescriptionId"),
-        strict_int(date_part(date, 1)).alias("diagYear"),
-        strict_int(date_part(date, 2)).alias("diagMonth"),
-        strict_int(date_part(date, 3)).alias("diagDay"),
+        _int(_f(5), checked).alias("prescriptionId"),
+        _int(date_part(date, 1), checked).alias("diagYear"),
+        _int(date_part(date, 2), checked).alias("diagMonth"),
+        _int(date_part(date, 3), checked).alias("diagDay"),
     ]
     if doctor_text:
         cols.append(_f(2).alias("doctorText"))
@@ -204,7 +285,7 @@ def type_diagnoses(
     lines: DataFrame, only_valid: bool = False, doctor_text: bool = False,
     keep_arrival: bool = False,
 ) -> DataFrame:
-    """Typed diagnosis rows.
+    """Typed diagnosis rows without failing.
 
     ``doctor_text`` adds the doctor field exactly as written, for analyses
     that treat 001042 and 1042 as two doctors; ``only_valid`` leaves faulty
@@ -214,13 +295,24 @@ def type_diagnoses(
     if only_valid:
         df = df.where(diagnosis_fault_reason().isNull())
     extra = ["arrived_at"] if keep_arrival else []
-    return df.select("file_name", "line_no", *_typed_diagnosis_columns(doctor_text), *extra)
+    return df.select(
+        "file_name", "line_no", *_typed_diagnosis_columns(doctor_text, checked=only_valid), *extra
+    )
 
 
-def load_diagnoses(lines: DataFrame, doctor_text: bool = False, keep_arrival: bool = False) -> DataFrame:
-    """Validated, typed diagnoses; raises FeedValidationError on any bad line."""
-    assert_no_faults(diagnosis_faults(lines), "diagnosis")
-    return type_diagnoses(lines, doctor_text=doctor_text, keep_arrival=keep_arrival)
+def load_diagnoses(
+    lines: DataFrame, doctor_text: bool = False, keep_arrival: bool = False,
+    validate: str = "inline",
+) -> DataFrame:
+    """Validated, typed diagnoses; any untypeable line fails the run (see load_patients)."""
+    if validate == "eager":
+        assert_no_faults(diagnosis_faults(lines), "diagnosis")
+        return type_diagnoses(lines, doctor_text=doctor_text, keep_arrival=keep_arrival)
+    extra = ["arrived_at"] if keep_arrival else []
+    df = _assert_valid(_with_fields(spread(lines)), diagnosis_fault_reason(), "diagnosis")
+    return df.select(
+        "file_name", "line_no", *_typed_diagnosis_columns(doctor_text, checked=True), *extra
+    )
 
 
 # --- validation -------------------------------------------------------------

@@ -8,6 +8,14 @@ from tests.conftest import feed, feeds
 from tests.fixtures import BASIC_DIAGNOSES, BASIC_PATIENTS, BASIC_PRESCRIPTIONS
 
 
+def assert_load_fails(load, lines):
+    """Both validation modes reject the feed: eagerly with FeedValidationError, inline at run time."""
+    with pytest.raises(ingest.FeedValidationError):
+        load(lines, validate="eager")
+    with pytest.raises(Exception, match="cannot be typed"):
+        load(lines).write.format("noop").mode("overwrite").save()
+
+
 def test_patients_keep_valid_lines_with_duplicates(spark):
     rows = ingest.load_patients(feed(spark, BASIC_PATIENTS)).orderBy("line_no").collect()
     assert [r.line_no for r in rows] == [2, 3, 4, 5, 6, 7]
@@ -40,8 +48,7 @@ def test_patient_rejects_cover_the_dropped_lines(spark):
     "1,A,B,1999-x-01",             # non-numeric month
 ])
 def test_patient_kept_line_that_cannot_be_typed_fails(spark, bad):
-    with pytest.raises(ingest.FeedValidationError):
-        ingest.load_patients(feed(spark, ["1,A,B,1999-01-01", bad]))
+    assert_load_fails(ingest.load_patients, feed(spark, ["1,A,B,1999-01-01", bad]))
 
 
 def test_patient_date_with_extra_part_is_kept(spark):
@@ -71,8 +78,7 @@ def test_prescription_faults_fail_the_load(spark, bad, reason):
     lines = feed(spark, ["100,1,10mg", bad])
     faults = ingest.prescription_faults(lines).collect()
     assert [(f.line_no, f.reason) for f in faults] == [(2, reason)]
-    with pytest.raises(ingest.FeedValidationError):
-        ingest.load_prescriptions(lines)
+    assert_load_fails(ingest.load_prescriptions, lines)
 
 
 def test_diagnoses_type_every_line(spark):
@@ -98,8 +104,7 @@ def test_diagnosis_faults_name_the_first_problem(spark, bad, reason):
     lines = feed(spark, ["1,1,2024-01-01,flu,100", bad])
     faults = ingest.diagnosis_faults(lines).collect()
     assert [(f.line_no, f.reason) for f in faults] == [(2, reason)]
-    with pytest.raises(ingest.FeedValidationError):
-        ingest.load_diagnoses(lines)
+    assert_load_fails(ingest.load_diagnoses, lines)
 
 
 def test_legacy_import_splits_rows_and_quarantine(spark):
@@ -131,3 +136,19 @@ def test_faults_report_covers_current_and_legacy(spark):
     legacy = feeds(spark, {"old.csv": (None, ["x,1,2017-01-01,flu,1", "1,1,2017-01-01,flu,1"])})
     faults = quality.diagnosis_line_faults(current, legacy).collect()
     assert [(f.file_name, f.line_no, f.reason) for f in faults] == [("old.csv", 1, "patient_id")]
+
+
+def test_inline_validation_survives_filters_on_typed_columns(spark):
+    from carelake.plans import analyses
+    lines = feed(spark, ["1,1,2024-01-01,flu,100", "1,1,2019-01-01,flu,x"])
+    with pytest.raises(Exception, match="cannot be typed"):
+        analyses.busiest_date(ingest.load_diagnoses(lines), 2024).collect()
+    with pytest.raises(Exception, match="cannot be typed"):
+        ingest.load_diagnoses(lines).where("prescriptionId = 100").count()
+
+
+def test_eager_and_inline_loads_agree(spark):
+    lines = feed(spark, BASIC_DIAGNOSES)
+    a = sorted(map(tuple, ingest.load_diagnoses(lines).collect()))
+    b = sorted(map(tuple, ingest.load_diagnoses(lines, validate="eager").collect()))
+    assert a == b
