@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import ingest
-from carelake.plans import analyses, profiles, quality, report, voting
+from carelake.plans import (
+    analyses,
+    estimates,
+    mining,
+    networks,
+    profiles,
+    quality,
+    report,
+    series,
+    voting,
+)
 from carelake.sources.feeds import (
     DIAGNOSIS_FEED,
     LEGACY_DIAGNOSIS_FEED,
@@ -262,3 +272,71 @@ def answer_report(
         birth_year,
         year,
     )
+
+
+# --- estimates and samples --------------------------------------------------
+
+def approx_active_doctors_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_active_doctors_per_month(diagnoses(spark, data_dir, doctor_text=True))
+
+
+def approx_distinct_patients_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_patients_per_month(diagnoses(spark, data_dir))
+
+
+def approx_top_diagnoses(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return estimates.approx_top_diagnoses(diagnoses(spark, data_dir), k)
+
+
+def approx_prescription_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_prescription_size_quantiles(prescriptions(spark, data_dir))
+
+
+def diagnosis_sample(
+    spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    return estimates.diagnosis_sample(diagnoses(spark, data_dir), fraction, seed)
+
+
+# --- time series ------------------------------------------------------------
+
+def diagnosis_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.diagnosis_trend_slopes(diagnoses(spark, data_dir))
+
+
+def diagnosis_share_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.diagnosis_share_anomalies(diagnoses(spark, data_dir))
+
+
+def doctor_activity_sessions(spark: SparkSession, data_dir: str, gap_days: int = 30) -> DataFrame:
+    return series.doctor_activity_sessions(diagnoses(spark, data_dir), gap_days)
+
+
+def late_diagnosis_lines(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    return series.late_diagnosis_lines(diagnoses(spark, data_dir, keep_arrival=True), days)
+
+
+def arrival_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.arrival_hourly_counts(read_feed(spark, data_dir, DIAGNOSIS_FEED))
+
+
+# --- networks and co-occurrence ---------------------------------------------
+
+def patient_doctor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.patient_doctor_components(diagnoses(spark, data_dir))
+
+
+def shared_prescription_groups(spark: SparkSession, data_dir: str, none_id: int = 0) -> DataFrame:
+    return networks.shared_prescription_groups(diagnoses(spark, data_dir), none_id)
+
+
+def frequent_medicine_sets(spark: SparkSession, data_dir: str, min_support: float = 0.005) -> DataFrame:
+    return mining.frequent_medicine_sets(prescriptions(spark, data_dir), min_support)
+
+
+def diagnosis_medicine_rules(
+    spark: SparkSession, data_dir: str, min_count: int = 20, min_lift: float = 1.5
+) -> DataFrame:
+    return mining.diagnosis_medicine_rules(
+        diagnoses(spark, data_dir), prescriptions(spark, data_dir), min_count, min_lift
+    )
