@@ -52,6 +52,8 @@ def spread(lines: DataFrame) -> DataFrame:
     the expensive step, so such input is redistributed round-robin first.  A
     feed of many files already scans in parallel and is left untouched.
     """
+    if lines.isStreaming:
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)
@@ -345,3 +347,25 @@ def assert_no_faults(faults: DataFrame, feed: str) -> None:
 def quarantine_split(typed_valid: DataFrame, faults: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pair the typed good rows with the quarantined lines of the same feed."""
     return typed_valid, faults.select(*QUARANTINE_COLUMNS)
+
+
+# Reference SQL (DuckDB over the raw line tables) for the three loads.
+
+def _load_sql():
+    from carelake.plans.sql_parts import DIAGNOSES_CTE, PATIENTS_CTE, PRESCRIPTIONS_CTE, with_ctes
+
+    return (
+        with_ctes(PATIENTS_CTE) + "SELECT " + ", ".join(PATIENT_COLUMNS) + " FROM patients\n",
+        with_ctes(PRESCRIPTIONS_CTE) + "SELECT " + ", ".join(PRESCRIPTION_COLUMNS) + " FROM prescriptions\n",
+        with_ctes(DIAGNOSES_CTE) + "SELECT " + ", ".join(DIAGNOSIS_COLUMNS) + " FROM diagnoses\n",
+    )
+
+
+LOAD_PATIENTS_SQL, LOAD_PRESCRIPTIONS_SQL, LOAD_DIAGNOSES_SQL = _load_sql()
+
+PATIENT_LINE_REJECTS_SQL = """
+SELECT file_name, line_no, line,
+       CASE WHEN len(string_split(line, ',')) <> 4 THEN 'field_count' ELSE 'patient_id' END AS reason
+FROM patient_lines
+WHERE len(string_split(line, ',')) <> 4 OR NOT regexp_full_match(string_split(line, ',')[1], '[0-9]+')
+"""

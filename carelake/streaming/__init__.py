@@ -1,0 +1,10 @@
+"""Incremental versions of the loads and running analyses.
+
+Delivered files land in a folder as Parquet files in the line-table layout
+(one landing file holds whole delivered files).  Each job is a Structured
+Streaming query over that folder with a checkpoint, so a stopped job resumes
+where it left off.  Results go to batch logs (``BatchLog``): every micro-batch
+writes its output under its own batch id, overwriting on a replay, which makes
+the output exactly-once on top of the engine's replayable source and state.
+Reading a log back merges it into the current table.
+"""
