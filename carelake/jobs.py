@@ -340,3 +340,7 @@ def diagnosis_medicine_rules(
     return mining.diagnosis_medicine_rules(
         diagnoses(spark, data_dir), prescriptions(spark, data_dir), min_count, min_lift
     )
+
+
+def doctor_network_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    return networks.doctor_network_rank(diagnoses(spark, data_dir), damping)

@@ -71,3 +71,53 @@ def test_components_match_union_find_on_feed(spark, sf001, job, cols, none_id):
     want = _expected(edges, min_size=1 if none_id is None else 2)
     got = {r[0]: (r[1], r[2]) for r in job(spark, sf001).collect()}
     assert got == want
+
+
+def _brute_pagerank(edges, d=0.85, rounds=500):
+    import numpy as np
+
+    doctors = sorted({v for _, v in edges})
+    pos = {v: i for i, v in enumerate(doctors)}
+    patients = {}
+    for p, v in set(edges):
+        patients.setdefault(p, set()).add(v)
+    n = len(doctors)
+    w = np.zeros((n, n))
+    for vs in patients.values():
+        for a in vs:
+            for b in vs:
+                if a != b:
+                    w[pos[a], pos[b]] += 1
+    out = w.sum(axis=1)
+    r = np.full(n, 1.0 / n)
+    for _ in range(rounds):
+        dangling = r[out == 0].sum()
+        share = np.divide(r, out, out=np.zeros(n), where=out > 0)
+        r = (1 - d) / n + d * (share @ w + dangling / n)
+    return {v: (r[pos[v]], int((w[pos[v]] > 0).sum())) for v in doctors}
+
+
+def test_doctor_rank_matches_dense_power_iteration(spark):
+    lines = ["1,10,2024-01-01,a,0", "1,11,2024-01-01,a,0", "2,11,2024-01-01,a,0",
+             "2,12,2024-01-01,a,0", "2,10,2024-01-01,a,0", "3,13,2024-01-01,a,0",
+             "4,12,2024-01-01,a,0", "4,14,2024-01-01,a,0", "4,14,2024-01-01,b,0"]
+    d = ingest.load_diagnoses(feed(spark, lines))
+    edges = [(r.patientId, r.doctorId) for r in d.collect()]
+    want = _brute_pagerank(edges)
+    got = {r.doctorId: (r.rank, r.neighbours) for r in networks.doctor_network_rank(d).collect()}
+    assert set(got) == set(want)
+    assert abs(sum(r for r, _ in got.values()) - 1.0) < 1e-9
+    for v, (r, k) in want.items():
+        assert got[v][1] == k
+        assert abs(got[v][0] - r) <= 1e-6 * r
+
+
+def test_doctor_rank_matches_dense_power_iteration_on_feed(spark, sf001):
+    d = jobs.diagnoses(spark, sf001)
+    edges = [(r.patientId, r.doctorId) for r in d.select("patientId", "doctorId").distinct().collect()]
+    want = _brute_pagerank(edges)
+    got = {r.doctorId: (r.rank, r.neighbours) for r in jobs.doctor_network_rank(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for v, (r, k) in want.items():
+        assert got[v][1] == k
+        assert abs(got[v][0] - r) <= 1e-5 * r
