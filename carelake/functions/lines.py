@@ -39,6 +39,18 @@ def line_field(line: Column | str, position: int) -> Column:
     return F.split_part(_col(line), F.lit(","), F.lit(position))
 
 
+def present_field(text: Column | str, position: int, sep: str = ",") -> Column:
+    """Field at a 1-based position of a text known to have at least that many fields.
+
+    Two ``substring_index`` scans and no array, roughly twice as fast as
+    ``split_part``; on a shorter text it would return the last field, so it
+    is only for values that already passed a field-count check.
+    """
+    t = _col(text)
+    head = F.substring_index(t, sep, position)
+    return head if position == 1 else F.substring_index(head, sep, -1)
+
+
 def field_count(line: Column | str) -> Column:
     """Number of comma-separated fields, counting empty and trailing ones (a blank line has 1)."""
     t = _col(line)

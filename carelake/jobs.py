@@ -28,6 +28,7 @@ from carelake.sources.feeds import (
     LEGACY_PRESCRIPTION_FEED,
     PATIENT_FEED,
     PRESCRIPTION_FEED,
+    materialize,
     publish,
     read_feed,
 )
@@ -261,17 +262,18 @@ def diagnosis_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_report(
     spark: SparkSession, data_dir: str, birth_year: int = 1999, year: int = 2024
 ) -> DataFrame:
-    """Load and validate the three feeds, publish the views and emit the seven answer lines."""
-    return report.answer_report(
-        spark,
-        patients(spark, data_dir),
-        prescriptions(spark, data_dir),
-        diagnoses(spark, data_dir, doctor_text=True),
-        read_feed(spark, data_dir, PRESCRIPTION_FEED),
-        read_feed(spark, data_dir, DIAGNOSIS_FEED),
-        birth_year,
-        year,
+    """Load and validate the three feeds, publish the views and emit the seven answer lines.
+
+    The typed tables are written once (validating every line) and the seven
+    questions then read only the columns they need from them.
+    """
+    p = materialize(patients(spark, data_dir), "patients")
+    rx = materialize(
+        ingest.load_prescriptions(read_feed(spark, data_dir, PRESCRIPTION_FEED), id_text=True),
+        "prescriptions",
     )
+    d = materialize(diagnoses(spark, data_dir, doctor_text=True), "diagnoses")
+    return report.answer_report(spark, p, rx, d, birth_year, year)
 
 
 # --- estimates and samples --------------------------------------------------

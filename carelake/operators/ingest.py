@@ -18,7 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.lines import date_part, field_count, is_digits, line_field, strict_int
+from carelake.functions.lines import (
+    date_part,
+    field_count,
+    is_digits,
+    line_field,
+    present_field,
+    strict_int,
+)
 
 PATIENT_COLUMNS = (
     "file_name", "line_no", "patientId", "patientName", "address", "dateOfBirth",
@@ -40,24 +47,18 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def _int(text: Column, checked: bool) -> Column:
-    """Integer value of a field; ``checked`` means the line already passed validation."""
-    return text.try_cast("int") if checked else strict_int(text)
+def _g(n: int) -> Column:
+    """Field n of a line that passed validation (fast, no bounds check)."""
+    return present_field(F.col("line"), n)
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a feed over all cores when its scan yields fewer tasks than cores.
+def _date_g(date_text: Column, k: int) -> Column:
+    return present_field(date_text, k, "-")
 
-    A feed stored as a few large row groups scans in a few tasks; parsing is
-    the expensive step, so such input is redistributed round-robin first.  A
-    feed of many files already scans in parallel and is left untouched.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+
+def _int(text: Column, checked: bool) -> Column:
+    """Integer value of a field; ``checked`` means the line already passed validation."""
+    return text.try_cast("int") if checked else strict_int(text)
 
 
 def _assert_valid(df: DataFrame, reason: Column, feed: str) -> DataFrame:
@@ -131,15 +132,17 @@ def patient_fault_reason() -> Column:
 
 
 def _typed_patient_columns(checked: bool = False) -> list[Column]:
-    dob = _f(4)
+    # Kept patient lines always have exactly four fields.
+    dob = _g(4)
+    dp = _date_g if checked else date_part
     return [
-        _int(_f(1), checked).alias("patientId"),
-        _f(2).alias("patientName"),
-        _f(3).alias("address"),
+        _int(_g(1), checked).alias("patientId"),
+        _g(2).alias("patientName"),
+        _g(3).alias("address"),
         dob.alias("dateOfBirth"),
-        _int(date_part(dob, 1), checked).alias("birthYear"),
-        _int(date_part(dob, 2), checked).alias("birthMonth"),
-        _int(date_part(dob, 3), checked).alias("birthDay"),
+        _int(dp(dob, 1), checked).alias("birthYear"),
+        _int(dp(dob, 2), checked).alias("birthMonth"),
+        _int(dp(dob, 3), checked).alias("birthDay"),
     ]
 
 
@@ -185,7 +188,7 @@ def load_patients(lines: DataFrame, keep_arrival: bool = False, validate: str =
     if validate == "eager":
         assert_no_faults(patient_faults(lines), "patient")
         return type_patients(lines, keep_arrival)
-    kept = _assert_valid(kept_patient_lines(spread(lines)), patient_fault_reason(), "patient")
+    kept = _assert_valid(kept_patient_lines(lines), patient_fault_reason(), "patient")
     return kept.select("file_name", "line_no", *_typed_patient_columns(checked=True), *extra)
 
 
@@ -205,12 +208,16 @@ def prescription_fault_reason() -> Column:
     return _unless_fast(PRESCRIPTION_FAST_PATTERN, prescription_field_checks())
 
 
-def _typed_prescription_columns(checked: bool = False) -> list[Column]:
-    return [
-        _int(_f(1), checked).alias("prescriptionId"),
-        _int(_f(2), checked).alias("medicineId"),
-        _f(3).alias("dosage"),
+def _typed_prescription_columns(checked: bool = False, id_text: bool = False) -> list[Column]:
+    f = _g if checked else _f
+    cols = [
+        _int(f(1), checked).alias("prescriptionId"),
+        _int(f(2), checked).alias("medicineId"),
+        f(3).alias("dosage"),
     ]
+    if id_text:
+        cols.append(f(1).alias("prescriptionText"))
+    return cols
 
 
 def prescription_faults(lines: DataFrame) -> DataFrame:
@@ -230,13 +237,17 @@ def type_prescriptions(lines: DataFrame, only_valid: bool = False) -> DataFrame:
     return df.select("file_name", "line_no", *_typed_prescription_columns(checked=only_valid))
 
 
-def load_prescriptions(lines: DataFrame, validate: str = "inline") -> DataFrame:
-    """Validated, typed prescriptions; any untypeable line fails the run (see load_patients)."""
+def load_prescriptions(lines: DataFrame, validate: str = "inline", id_text: bool = False) -> DataFrame:
+    """Validated, typed prescriptions; any untypeable line fails the run (see load_patients).
+
+    ``id_text`` adds the prescription id field exactly as written.
+    """
     if validate == "eager":
         assert_no_faults(prescription_faults(lines), "prescription")
-        return type_prescriptions(lines)
-    df = _assert_valid(_with_fields(spread(lines)), prescription_fault_reason(), "prescription")
-    return df.select("file_name", "line_no", *_typed_prescription_columns(checked=True))
+        valid = _with_fields(lines).where(prescription_fault_reason().isNull())
+        return valid.select("file_name", "line_no", *_typed_prescription_columns(True, id_text))
+    df = _assert_valid(_with_fields(lines), prescription_fault_reason(), "prescription")
+    return df.select("file_name", "line_no", *_typed_prescription_columns(checked=True, id_text=id_text))
 
 
 # --- diagnoses --------------------------------------------------------------
@@ -258,19 +269,23 @@ def diagnosis_fault_reason() -> Column:
 
 
 def _typed_diagnosis_columns(doctor_text: bool = False, checked: bool = False) -> list[Column]:
-    date = _f(3)
+    # ``checked`` lines passed validation, so every field and date part is
+    # present and the fast accessors are exact.
+    f = _g if checked else _f
+    dp = _date_g if checked else date_part
+    date = f(3)
     cols = [
-        _int(_f(1), checked).alias("patientId"),
-        _int(_f(2), checked).alias("doctorId"),
+        _int(f(1), checked).alias("patientId"),
+        _int(f(2), checked).alias("doctorId"),
         date.alias("date"),
-        _f(4).alias("diagnosis"),
-        _int(_f(5), checked).alias("prescriptionId"),
-        _int(date_part(date, 1), checked).alias("diagYear"),
-        _int(date_part(date, 2), checked).alias("diagMonth"),
-        _int(date_part(date, 3), checked).alias("diagDay"),
+        f(4).alias("diagnosis"),
+        _int(f(5), checked).alias("prescriptionId"),
+        _int(dp(date, 1), checked).alias("diagYear"),
+        _int(dp(date, 2), checked).alias("diagMonth"),
+        _int(dp(date, 3), checked).alias("diagDay"),
     ]
     if doctor_text:
-        cols.append(_f(2).alias("doctorText"))
+        cols += [f(2).alias("doctorText"), f(5).alias("prescriptionText")]
     return cols
 
 
@@ -289,8 +304,9 @@ def type_diagnoses(
 ) -> DataFrame:
     """Typed diagnosis rows without failing.
 
-    ``doctor_text`` adds the doctor field exactly as written, for analyses
-    that treat 001042 and 1042 as two doctors; ``only_valid`` leaves faulty
+    ``doctor_text`` adds the doctor and prescription fields exactly as
+    written (``doctorText``, ``prescriptionText``), for analyses that treat
+    001042 and 1042 as two ids; ``only_valid`` leaves faulty
     lines out instead of typing them as nulls.
     """
     df = _with_fields(lines)
@@ -309,9 +325,9 @@ def load_diagnoses(
     """Validated, typed diagnoses; any untypeable line fails the run (see load_patients)."""
     if validate == "eager":
         assert_no_faults(diagnosis_faults(lines), "diagnosis")
-        return type_diagnoses(lines, doctor_text=doctor_text, keep_arrival=keep_arrival)
+        return type_diagnoses(lines, only_valid=True, doctor_text=doctor_text, keep_arrival=keep_arrival)
     extra = ["arrived_at"] if keep_arrival else []
-    df = _assert_valid(_with_fields(spread(lines)), diagnosis_fault_reason(), "diagnosis")
+    df = _assert_valid(_with_fields(lines), diagnosis_fault_reason(), "diagnosis")
     return df.select(
         "file_name", "line_no", *_typed_diagnosis_columns(doctor_text, checked=True), *extra
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.lines import date_part, field, split_fields
+from carelake.functions.lines import date_part
 from carelake.operators.grouping import count_by_key, top_one
 from carelake.operators.joins import joined_pair_counts
 from carelake.plans import voting
@@ -45,21 +45,23 @@ def _answer(df: DataFrame, position: int, label: str, value: str) -> DataFrame:
 
 
 def text_path_answers(
-    patients: DataFrame, prescription_lines: DataFrame, diagnoses: DataFrame,
-    diagnosis_lines: DataFrame, birth_year: str, year: str,
+    patients: DataFrame, prescriptions: DataFrame, diagnoses: DataFrame, birth_year: str, year: str,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """q31, q32, q33: the same questions with fields compared as written."""
+    """q31, q32, q33: the same questions with fields compared as written.
+
+    ``diagnoses`` and ``prescriptions`` carry ``prescriptionText``, the id
+    field as written, so '007' and '7' stay different prescriptions.
+    """
     q31 = patients.where(date_part("dateOfBirth", 1) == birth_year).agg(
         F.count(F.lit(1)).alias("patientCount")
     )
     in_year = diagnoses.where(date_part("date", 1) == year)
     q32 = top_one(count_by_key(in_year, "date", "diagnosisCount"), "diagnosisCount", ["date"])
-    d = diagnosis_lines.select(split_fields("line").alias("f")).select(
-        field(F.col("f"), 3).alias("date"), field(F.col("f"), 5).alias("pid")
-    ).where(date_part("date", 1) == year)
-    p = prescription_lines.select(field(split_fields("line"), 1).alias("pid"))
-    pairs = joined_pair_counts(d, ["date"], p, [], "pid", "medCount")
-    q33 = top_one(pairs, "medCount", ["date", "pid"])
+    pairs = joined_pair_counts(
+        in_year.select("date", "prescriptionText"), ["date"],
+        prescriptions.select("prescriptionText"), [], "prescriptionText", "medCount",
+    )
+    q33 = top_one(pairs, "medCount", ["date", "prescriptionText"])
     return q31, q32, q33
 
 
@@ -68,12 +70,14 @@ def answer_report(
     patients: DataFrame,
     prescriptions: DataFrame,
     diagnoses: DataFrame,
-    prescription_lines: DataFrame,
-    diagnosis_lines: DataFrame,
     birth_year: int = 1999,
     year: int = 2024,
 ) -> DataFrame:
-    """The seven labelled answer lines; ``diagnoses`` must carry ``doctorText``."""
+    """The seven labelled answer lines.
+
+    ``diagnoses`` must carry ``doctorText`` and ``prescriptionText`` and
+    ``prescriptions`` ``prescriptionText`` (see the loaders' options).
+    """
     publish(patients, "patients")
     publish(prescriptions, "prescriptions")
     publish(diagnoses, "diagnoses")
@@ -81,9 +85,7 @@ def answer_report(
     q21 = spark.sql(COHORT_SQL.format(year=int(birth_year)))
     q22 = spark.sql(BUSIEST_DATE_SQL.format(year=int(year)))
     q23 = spark.sql(LARGEST_PRESCRIPTION_SQL)
-    q31, q32, q33 = text_path_answers(
-        patients, prescription_lines, diagnoses, diagnosis_lines, str(birth_year), str(year)
-    )
+    q31, q32, q33 = text_path_answers(patients, prescriptions, diagnoses, str(birth_year), str(year))
     q4 = voting.epidemic_summary_text(voting.epidemic_months(diagnoses))
     parts = [
         _answer(q21, 1, "q21", "patientCount"),

@@ -8,6 +8,8 @@ stored as Parquet, so column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +72,24 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     writer.parquet(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a result once and read it back, so later queries scan Parquet instead of recomputing.
+
+    The table goes to a fresh folder under the cluster's shared checkpoint
+    folder (``spark.checkpoint.dir``), which every executor can read and
+    which survives the loss of any executor.  Without such a folder the
+    DataFrame is returned as it is and recomputed from its lineage.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
+        return df
+    path = f"{base.rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Register a DataFrame under a name for SQL and return it unchanged."""
     df.createOrReplaceTempView(name)

@@ -68,7 +68,7 @@ def start_load_diagnoses(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = _validated(batch, ingest.diagnosis_faults, "diagnosis")
-        table.write(ingest.type_diagnoses(lines), batch_id)
+        table.write(ingest.type_diagnoses(lines, only_valid=True), batch_id)
         lines.unpersist()
 
     stream = read_landing(spark, landing_dir, max_files_per_trigger)
@@ -84,7 +84,7 @@ def start_load_prescriptions(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = _validated(batch, ingest.prescription_faults, "prescription")
-        table.write(ingest.type_prescriptions(lines), batch_id)
+        table.write(ingest.type_prescriptions(lines, only_valid=True), batch_id)
         lines.unpersist()
 
     stream = read_landing(spark, landing_dir, max_files_per_trigger)

@@ -88,8 +88,8 @@ def test_answer_report_lines(spark):
     rx_lines = feed(spark, BASIC_PRESCRIPTIONS, "rx.csv")
     d_lines = feed(spark, BASIC_DIAGNOSES, "d.csv")
     out = report.answer_report(
-        spark, ingest.load_patients(p_lines), ingest.load_prescriptions(rx_lines),
-        ingest.load_diagnoses(d_lines, doctor_text=True), rx_lines, d_lines,
+        spark, ingest.load_patients(p_lines), ingest.load_prescriptions(rx_lines, id_text=True),
+        ingest.load_diagnoses(d_lines, doctor_text=True),
     )
     lines = [r.line for r in out.orderBy("position").collect()]
     assert lines == [
