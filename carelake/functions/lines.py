@@ -36,6 +36,9 @@ def line_field(line: Column | str, position: int) -> Column:
     many fields of one line stays cheap even when Catalyst inlines the
     expression into several filters and projections.
     """
+    if position == 1:
+        # Everything before the first comma: exact for any line, no array.
+        return F.substring_index(_col(line), ",", 1)
     return F.split_part(_col(line), F.lit(","), F.lit(position))
 
 

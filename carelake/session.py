@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,29 +38,27 @@ def apply_recommended(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+def shared_folder(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder, or None when the session names none.
 
-    Iterative jobs cut their lineage there.  The setting is read from the
-    session; when it is unset the SparkContext's own checkpoint directory is
-    used, and it is an error if neither exists.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory when one was set); iterative jobs cut their lineage there and
+    multi-step jobs write their intermediate tables there.  The library never
+    invents a machine-local folder.
     """
     sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    try:
-        configured = configured or spark.conf.get("spark.checkpoint.dir")
-    except Exception:
-        pass
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+    return None
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job's own tables."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+def scratch_path(spark: SparkSession, name: str) -> str | None:
+    """A fresh, unique folder name under the shared folder for one job's own tables."""
+    base = shared_folder(spark)
+    if base is None:
+        return None
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

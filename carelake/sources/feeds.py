@@ -8,8 +8,6 @@ stored as Parquet, so column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,14 +78,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     which survives the loss of any executor.  Without such a folder the
     DataFrame is returned as it is and recomputed from its lineage.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not base:
+    from carelake.session import scratch_path
+
+    path = scratch_path(df.sparkSession, f"tables/{name}")
+    if path is None:
         return df
-    path = f"{base.rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def publish(df: DataFrame, name: str) -> DataFrame:
