@@ -190,6 +190,12 @@ def patient_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.patient_visit_summary(diagnoses(spark, data_dir), patients(spark, data_dir))
 
 
+def diagnosis_age_profile(spark: SparkSession, data_dir: str, band: int = 10) -> DataFrame:
+    """Diagnoses per text and age band, using each patient's current record."""
+    current = quality.patient_upsert(patients(spark, data_dir, keep_arrival=True))
+    return profiles.diagnosis_age_profile(diagnoses(spark, data_dir), current, band)
+
+
 def diagnosis_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.diagnosis_year_over_year(diagnoses(spark, data_dir))
 

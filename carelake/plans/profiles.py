@@ -106,6 +106,28 @@ def diagnosis_year_over_year(diagnoses: DataFrame) -> DataFrame:
     )
 
 
+def diagnosis_age_profile(diagnoses: DataFrame, current_patients: DataFrame, band: int = 10) -> DataFrame:
+    """Diagnosis rows and distinct patients per diagnosis text and age band at diagnosis.
+
+    Age is the diagnosis year minus the birth year of the patient's current
+    record (one row per patient id, e.g. from ``quality.patient_upsert``);
+    bands are ``band`` years wide and labelled by their lower bound.
+    Diagnoses of patients without a record are left out.  Diagnoses are
+    counted per (patient, year, text) before the join, so a patient with a
+    huge history meets the patient table as a handful of rows.
+    """
+    per_patient = diagnoses.groupBy("patientId", "diagYear", "diagnosis").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    births = current_patients.select("patientId", "birthYear")
+    joined = per_patient.join(births, "patientId")
+    age_band = (F.floor((F.col("diagYear") - F.col("birthYear")) / band) * band).cast("int")
+    return joined.groupBy("diagnosis", age_band.alias("ageBand")).agg(
+        F.sum("n").cast("bigint").alias("diagnoses"),
+        F.count_distinct("patientId").alias("patients"),
+    )
+
+
 # Reference SQL (DuckDB over the raw line tables).
 
 MONTH_TOP_DIAGNOSIS_BY_ROWS_SQL = with_ctes(DIAGNOSES_CTE) + """
@@ -158,3 +180,15 @@ SELECT c.diagYear, c.diagMonth, c.diagnosis, c.diagnoses, COALESCE(p.diagnoses,
 FROM c LEFT JOIN c p
   ON p.diagYear = c.diagYear - 1 AND p.diagMonth = c.diagMonth AND p.diagnosis = c.diagnosis
 """
+
+DIAGNOSIS_AGE_PROFILE_SQL = with_ctes(DIAGNOSES_CTE, PATIENTS_CTE) + """
+, current_patients AS (
+  SELECT patientId, birthYear FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY patientId
+              ORDER BY arrived_at DESC NULLS LAST, file_name DESC, line_no DESC) AS rn FROM patients)
+  WHERE rn = 1)
+SELECT d.diagnosis, CAST(floor((d.diagYear - p.birthYear) / 10) * 10 AS INTEGER) AS ageBand,
+       COUNT(*) AS diagnoses, COUNT(DISTINCT d.patientId) AS patients
+FROM diagnoses d JOIN current_patients p USING (patientId)
+GROUP BY 1, 2
+"""
