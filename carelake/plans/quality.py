@@ -39,19 +39,32 @@ def legacy_prescription_import(legacy: DataFrame) -> tuple[DataFrame, DataFrame]
     return ingest.type_prescriptions(legacy, only_valid=True), ingest.prescription_faults(legacy)
 
 
+def _rows_with_unmatched_ids(rows: DataFrame, reference: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` value occurs nowhere in ``reference``.
+
+    The ids are compared as distinct values first (one row per id on each
+    side, so a hot id is folded map-side), and only the usually small set of
+    unmatched ids meets the full rows; adaptive execution broadcasts that set
+    once its measured size allows, so the big side is not shuffled at all.
+    """
+    ids = rows.select(key).distinct()
+    unmatched = ids.join(reference.select(key).distinct(), key, "left_anti")
+    return rows.join(unmatched, key, "left_semi")
+
+
 def unknown_patient_diagnoses(diagnoses: DataFrame, patients: DataFrame) -> DataFrame:
     """Diagnosis rows whose integer patient id matches no loaded patient row."""
-    known = patients.select("patientId").distinct()
-    return diagnoses.join(known, "patientId", "left_anti").select("file_name", "line_no", "patientId")
+    return _rows_with_unmatched_ids(diagnoses, patients, "patientId").select(
+        "file_name", "line_no", "patientId"
+    )
 
 
 def dangling_prescription_refs(
     diagnoses: DataFrame, prescriptions: DataFrame, none_id: int = 0
 ) -> DataFrame:
     """Diagnosis rows citing a prescription id (other than ``none_id``) with no prescription line."""
-    known = prescriptions.select("prescriptionId").distinct()
     cited = diagnoses.where(F.col("prescriptionId") != none_id)
-    return cited.join(known, "prescriptionId", "left_anti").select(
+    return _rows_with_unmatched_ids(cited, prescriptions, "prescriptionId").select(
         "file_name", "line_no", "prescriptionId"
     )
 
