@@ -178,13 +178,16 @@ def read_busiest_date(spark: SparkSession, out_dir: str) -> DataFrame | None:
 def start_epidemic_months(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    snapshot_every: int = 20,
 ) -> StreamingQuery:
     """Maintain the epidemic months as files land, late lines included.
 
     State is the (month, doctor, diagnosis) histogram, counted by the query.
     Each micro-batch logs the histogram entries it changed, recomputes the
     vote for just the months it touched from the merged histogram, and logs
-    those months' outcome (a month can appear, change or vanish).
+    those months' outcome (a month can appear, change or vanish).  Every
+    ``snapshot_every`` batches the merged histogram is snapshotted, so a
+    batch merges at most that many logged batches.
     """
     hist_log = BatchLog(f"{out_dir}/month_histogram")
     month_log = BatchLog(f"{out_dir}/epidemic_months")
@@ -197,10 +200,11 @@ def start_epidemic_months(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         s = updates.sparkSession
+        keys = [*voting.KEYS, "diagnosis"]
         hist_log.write(updates, batch_id)
-        merged = latest_per_key(
-            hist_log.read(s, upto=batch_id), [*voting.KEYS, "diagnosis"]
-        )
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            hist_log.snapshot(s, keys, batch_id - 1)
+        merged = hist_log.read_latest(s, keys, upto=batch_id)
         touched = updates.select("yearMonth").distinct()
         months = merged.join(touched, "yearMonth", "left_semi")
         modes = months.groupBy(*voting.KEYS).agg(

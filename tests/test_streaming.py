@@ -56,11 +56,11 @@ def test_epidemic_months_change_with_late_lines(spark):
     _run(p.start_epidemic_months, spark, landing, out, ckpt)
     first = [tuple(r) for r in p.read_epidemic_months(spark, out).collect()]
     assert first == [("2024-01", "flu", 2, 3)]
-    # A late file tips doctor 3 from cold to... still a tie broken to 'cold', then flu wins with
-    # another flu row; February gains two doctors voting cold.
+    # Late January lines turn doctor 3 to flu; February gains two doctors voting cold.
     _land(spark, landing, FILE_B)
     _land(spark, landing, {"d/s1/20240301_3.csv": (T2, ["7,3,2024-01-13,flu,0"])})
-    _run(p.start_epidemic_months, spark, landing, out, ckpt)
+    # One file per batch and a snapshot after every batch exercise the merged view.
+    _run(p.start_epidemic_months, spark, landing, out, ckpt, max_files_per_trigger=1, snapshot_every=1)
     got = [tuple(r) for r in p.read_epidemic_months(spark, out).collect()]
     lines = [ln for f in (FILE_A, FILE_B) for _, (_, ls) in f.items() for ln in ls] + ["7,3,2024-01-13,flu,0"]
     batch = ingest.load_diagnoses(
