@@ -1,4 +1,4 @@
-"""The four questions of the original batch report and their generalisations.
+"""The four questions of the batch report and their generalisations.
 
 * cohort size of a birth year (and every birth year at once);
 * the busiest diagnosis date of a year (top-k, and one per year);

@@ -1,4 +1,4 @@
-"""The original batch report: seven labelled answers from the three raw feeds.
+"""The batch report: seven labelled answers from the three raw feeds.
 
 q21-q23 answer on the typed tables through SQL over the published views
 (integer comparisons).  q31-q33 answer the same questions comparing fields as
