@@ -38,9 +38,11 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     rebuilt without sending a file through one task: every split counts its
     lines, a running sum over the splits of a file gives each split's first
     line number, and rows inside a split keep their file order.
-    ``arrived_at`` is the file's modification time.
+    ``arrived_at`` is the file's modification time.  A carriage return before
+    a line break is kept in the line, as delivered.
     """
-    raw = spark.read.text(path).select(
+    # Lines end at '\n' only, so a carriage return stays part of its line, as delivered.
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),

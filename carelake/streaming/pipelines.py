@@ -1,6 +1,8 @@
 """Streaming jobs over landing folders of feed files.
 
-Every job has a ``start_*`` function that starts the query and returns it,
+Landing files are Parquet in the line-table layout or, with
+``file_format='text'``, the delivered text files themselves.  Every job has a
+``start_*`` function that starts the query and returns it,
 and a ``read_*`` function that reads the job's output folder back as the
 current result.  ``available_now=True`` processes whatever has landed and
 stops; otherwise the query keeps running.  Restarting with the same
@@ -62,6 +64,7 @@ def _validated(batch: DataFrame, faults: Callable[[DataFrame], DataFrame], feed:
 def start_load_diagnoses(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Append typed diagnosis rows of every landed file to ``out_dir/diagnoses``."""
     table = BatchLog(f"{out_dir}/diagnoses")
@@ -71,13 +74,14 @@ def start_load_diagnoses(
         table.write(ingest.type_diagnoses(lines, only_valid=True), batch_id)
         lines.unpersist()
 
-    stream = read_landing(spark, landing_dir, max_files_per_trigger)
+    stream = read_landing(spark, landing_dir, max_files_per_trigger, file_format)
     return _start(stream, handle, checkpoint_dir, available_now)
 
 
 def start_load_prescriptions(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Append typed prescription rows of every landed file to ``out_dir/prescriptions``."""
     table = BatchLog(f"{out_dir}/prescriptions")
@@ -87,13 +91,14 @@ def start_load_prescriptions(
         table.write(ingest.type_prescriptions(lines, only_valid=True), batch_id)
         lines.unpersist()
 
-    stream = read_landing(spark, landing_dir, max_files_per_trigger)
+    stream = read_landing(spark, landing_dir, max_files_per_trigger, file_format)
     return _start(stream, handle, checkpoint_dir, available_now)
 
 
 def start_load_patients(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Append kept patient rows to ``out_dir/patients`` and dropped lines to ``out_dir/patient_rejects``."""
     table = BatchLog(f"{out_dir}/patients")
@@ -105,7 +110,7 @@ def start_load_patients(
         rejects.write(ingest.patient_line_rejects(lines), batch_id)
         lines.unpersist()
 
-    stream = read_landing(spark, landing_dir, max_files_per_trigger)
+    stream = read_landing(spark, landing_dir, max_files_per_trigger, file_format)
     return _start(stream, handle, checkpoint_dir, available_now)
 
 
@@ -120,6 +125,7 @@ def read_appended(spark: SparkSession, out_dir: str, table: str) -> DataFrame |
 def start_diagnoses_per_date(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Running diagnosis rows per date text, kept in the query's checkpointed state.
 
@@ -127,7 +133,7 @@ def start_diagnoses_per_date(
     the log ``out_dir/date_counts``; no watermark, so late lines always count.
     """
     log = BatchLog(f"{out_dir}/date_counts")
-    typed = ingest.load_diagnoses(read_landing(spark, landing_dir, max_files_per_trigger))
+    typed = ingest.load_diagnoses(read_landing(spark, landing_dir, max_files_per_trigger, file_format))
     counts = typed.groupBy("date").agg(F.count(F.lit(1)).alias("diagnosisCount"))
     return _start(counts, lambda df, i: log.write(df, i), checkpoint_dir, available_now, "update")
 
@@ -140,6 +146,7 @@ def read_diagnoses_per_date(spark: SparkSession, out_dir: str) -> DataFrame | No
 def start_busiest_date(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, year: int = 2024,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Maintain the busiest date of ``year``: one snapshot row per micro-batch.
 
@@ -147,7 +154,7 @@ def start_busiest_date(
     the dates updated in this batch (with their new totals).
     """
     snapshots = BatchLog(f"{out_dir}/busiest_date")
-    typed = ingest.load_diagnoses(read_landing(spark, landing_dir, max_files_per_trigger))
+    typed = ingest.load_diagnoses(read_landing(spark, landing_dir, max_files_per_trigger, file_format))
     counts = typed.where(F.col("diagYear") == year).groupBy("date").agg(
         F.count(F.lit(1)).alias("diagnosisCount")
     )
@@ -178,6 +185,7 @@ def read_busiest_date(spark: SparkSession, out_dir: str) -> DataFrame | None:
 def start_epidemic_months(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
     snapshot_every: int = 20,
 ) -> StreamingQuery:
     """Maintain the epidemic months as files land, late lines included.
@@ -192,7 +200,7 @@ def start_epidemic_months(
     hist_log = BatchLog(f"{out_dir}/month_histogram")
     month_log = BatchLog(f"{out_dir}/epidemic_months")
     typed = ingest.load_diagnoses(
-        read_landing(spark, landing_dir, max_files_per_trigger), doctor_text=True
+        read_landing(spark, landing_dir, max_files_per_trigger, file_format), doctor_text=True
     )
     hist = voting.month_doctor_rows(typed).groupBy(*voting.KEYS, "diagnosis").agg(
         F.count(F.lit(1)).alias("diagnosisCount")
@@ -234,6 +242,7 @@ def read_epidemic_months(spark: SparkSession, out_dir: str) -> DataFrame | None:
 def start_dedup_diagnosis_lines(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Keep each delivered line once, whatever file it was resent in.
 
@@ -243,7 +252,7 @@ def start_dedup_diagnosis_lines(
     batches log the keys whose kept copy changed.
     """
     log = BatchLog(f"{out_dir}/dedup_lines")
-    lines = read_landing(spark, landing_dir, max_files_per_trigger)
+    lines = read_landing(spark, landing_dir, max_files_per_trigger, file_format)
     source = F.regexp_replace("file_name", r"_resend\.csv$", ".csv")
     order = F.struct(
         F.col("arrived_at").isNull().alias("a0"), F.col("arrived_at").alias("a1"),
@@ -262,11 +271,12 @@ def read_dedup_diagnosis_lines(spark: SparkSession, out_dir: str) -> DataFrame |
 def start_late_diagnosis_lines(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, days: int = 30,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Flag lines whose file landed more than ``days`` after the diagnosis day (stateless)."""
     log = BatchLog(f"{out_dir}/late_lines")
     typed = ingest.load_diagnoses(
-        read_landing(spark, landing_dir, max_files_per_trigger), keep_arrival=True
+        read_landing(spark, landing_dir, max_files_per_trigger, file_format), keep_arrival=True
     )
     late = series.late_diagnosis_lines(typed, days)
     return _start(late, lambda df, i: log.write(df, i), checkpoint_dir, available_now)
@@ -275,6 +285,7 @@ def start_late_diagnosis_lines(
 def start_arrival_hourly_counts(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Lines per (one-hour arrival window, file) in checkpointed state; files per window on read.
 
@@ -282,7 +293,7 @@ def start_arrival_hourly_counts(
     (window, file name) and the reader counts the files of each window.
     """
     log = BatchLog(f"{out_dir}/hourly")
-    lines = read_landing(spark, landing_dir, max_files_per_trigger).where(
+    lines = read_landing(spark, landing_dir, max_files_per_trigger, file_format).where(
         F.col("arrived_at").isNotNull()
     )
     per_file = lines.groupBy(F.window("arrived_at", "1 hour").start.alias("window_start"), "file_name").agg(
@@ -304,6 +315,7 @@ def read_arrival_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame |
 def start_doctor_activity_sessions(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Rows per (doctor, real diagnosis day) in checkpointed state; sessions on read.
 
@@ -311,7 +323,7 @@ def start_doctor_activity_sessions(
     merges sessions that the late day now bridges.
     """
     log = BatchLog(f"{out_dir}/doctor_days")
-    typed = ingest.load_diagnoses(read_landing(spark, landing_dir, max_files_per_trigger))
+    typed = ingest.load_diagnoses(read_landing(spark, landing_dir, max_files_per_trigger, file_format))
     days = typed.select("doctorId", calendar_date("diagYear", "diagMonth", "diagDay").alias("day"))
     counts = days.where(F.col("day").isNotNull()).groupBy("doctorId", "day").agg(
         F.count(F.lit(1)).alias("rows")
@@ -339,6 +351,7 @@ def read_doctor_activity_sessions(spark: SparkSession, out_dir: str, gap_days: i
 def start_patient_upsert(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Merge landed patient files into the current patient table, newest delivery winning.
 
@@ -354,7 +367,7 @@ def start_patient_upsert(
         log.write(winners, batch_id)
         lines.unpersist()
 
-    stream = read_landing(spark, landing_dir, max_files_per_trigger)
+    stream = read_landing(spark, landing_dir, max_files_per_trigger, file_format)
     return _start(stream, handle, checkpoint_dir, available_now)
 
 

@@ -119,3 +119,32 @@ def test_sessions_merge_when_a_late_day_bridges_them(spark):
     _run(p.start_doctor_activity_sessions, spark, landing, out, ckpt)
     rows = [tuple(r) for r in p.read_doctor_activity_sessions(spark, out).collect()]
     assert rows == [(5, dt.date(2024, 1, 1), dt.date(2024, 3, 1), 4, 4)]
+
+
+def test_text_landing_files_stream_like_line_tables(spark):
+    root, landing, out, ckpt = _dirs()
+    os.makedirs(landing)
+    # Delivered text files, made up for the test; the second ends without a final line break
+    # and carries a carriage return.
+    with open(f"{landing}/20240131_1.csv", "w") as fh:
+        fh.write("1,1,2024-01-10,flu,0\n2,2,2024-01-10,flu,0\n3,3,2024-01-11,cold,0\n")
+    with open(f"{landing}/20240229_2.csv", "w") as fh:
+        fh.write("4,3,2024-01-12,flu,0,ward 3\r\n5,1,2024-02-02,cold,0,walk-in")
+    q = p.start_load_diagnoses(spark, landing, out, ckpt, available_now=True, file_format="text")
+    q.awaitTermination()
+    loaded = p.read_appended(spark, out, "diagnoses").collect()
+    rows = sorted((os.path.basename(r.file_name), r.line_no, r.date, r.prescriptionId) for r in loaded)
+    assert rows == [("20240131_1.csv", 1, "2024-01-10", 0), ("20240131_1.csv", 2, "2024-01-10", 0),
+                    ("20240131_1.csv", 3, "2024-01-11", 0), ("20240229_2.csv", 1, "2024-01-12", 0),
+                    ("20240229_2.csv", 2, "2024-02-02", 0)]
+
+
+def test_text_landing_file_with_a_bad_line_stops_the_load(spark):
+    root, landing, out, ckpt = _dirs()
+    os.makedirs(landing)
+    # A carriage return right after the prescription id makes the id unreadable (made-up line).
+    with open(f"{landing}/bad.csv", "w") as fh:
+        fh.write("4,3,2024-01-12,flu,0\r\n")
+    with pytest.raises(Exception, match="cannot be typed"):
+        _run(p.start_load_diagnoses, spark, landing, out, ckpt, file_format="text")
+    assert p.read_appended(spark, out, "diagnoses") is None
