@@ -352,3 +352,34 @@ def diagnosis_medicine_rules(
 
 def doctor_network_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     return networks.doctor_network_rank(diagnoses(spark, data_dir), damping)
+
+
+# --- load once, query many times ---------------------------------------------
+
+def write_typed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Validate the three current feeds and write them as typed Parquet tables.
+
+    Each feed is validated in the same pass that writes it; a feed with an
+    untypeable line fails its write, and a failed write commits nothing.
+    Diagnoses are partitioned by ``diagYear``, so year filters prune whole
+    folders; every table keeps ``file_name`` and ``line_no`` and the
+    as-written id columns the doctor-vote and text-path analyses need.
+    """
+    patients(spark, data_dir, keep_arrival=True).write.mode("overwrite").parquet(f"{out_dir}/patients")
+    ingest.load_prescriptions(
+        read_feed(spark, data_dir, PRESCRIPTION_FEED), id_text=True
+    ).write.mode("overwrite").parquet(f"{out_dir}/prescriptions")
+    (
+        diagnoses(spark, data_dir, doctor_text=True, keep_arrival=True)
+        .write.mode("overwrite").partitionBy("diagYear").parquet(f"{out_dir}/diagnoses")
+    )
+
+
+def read_typed_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """One typed table written by ``write_typed_tables`` (patients, prescriptions or diagnoses)."""
+    df = spark.read.parquet(f"{out_dir}/{table}")
+    if table == "diagnoses":
+        # Restore the loader's column order; the partition column is read last.
+        cols = [*ingest.DIAGNOSIS_COLUMNS, "doctorText", "prescriptionText", "arrived_at"]
+        df = df.select(*cols)
+    return df
