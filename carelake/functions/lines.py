@@ -24,11 +24,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_fields(line: Column | str) -> Column:
-    """Split a line at every comma, keeping empty and trailing fields."""
-    return F.split(_col(line), ",", -1)
-
-
 def line_field(line: Column | str, position: int) -> Column:
     """Field at a 1-based position of a comma-separated line, '' when the line is shorter.
 
@@ -60,11 +55,6 @@ def field_count(line: Column | str) -> Column:
     return F.length(t) - F.length(F.replace(t, F.lit(","), F.lit(""))) + 1
 
 
-def field(fields: Column, position: int) -> Column:
-    """Field at a 1-based position, null when the line is shorter."""
-    return F.get(fields, position - 1)
-
-
 def strict_int(text: Column | str) -> Column:
     """Parse an optionally signed ASCII-digit integer within 32 bits, else null.
 

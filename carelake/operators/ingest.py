@@ -360,11 +360,6 @@ def assert_no_faults(faults: DataFrame, feed: str) -> None:
         )
 
 
-def quarantine_split(typed_valid: DataFrame, faults: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pair the typed good rows with the quarantined lines of the same feed."""
-    return typed_valid, faults.select(*QUARANTINE_COLUMNS)
-
-
 # Reference SQL (DuckDB over the raw line tables) for the three loads.
 
 def _load_sql():

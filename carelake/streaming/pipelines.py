@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.functions.lines import calendar_date, year_month
+from carelake.functions.lines import calendar_date
 from carelake.operators import ingest
 from carelake.operators.grouping import top_one
 from carelake.plans import quality, series, voting
