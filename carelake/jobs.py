@@ -383,3 +383,53 @@ def read_typed_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame
         cols = [*ingest.DIAGNOSIS_COLUMNS, "doctorText", "prescriptionText", "arrived_at"]
         df = df.select(*cols)
     return df
+
+
+def merge_patients(
+    spark: SparkSession, data_dir: str, out_path: str, current_path: str | None = None
+) -> DataFrame:
+    """Merge the patient feed into the current patient table and write the new version.
+
+    New ids are inserted and older versions replaced by the newest delivery
+    (``patient_upsert``'s rule).  The new version goes to ``out_path``, never
+    over the table being read; merging the same files again yields the same
+    table.
+    """
+    rows = patients(spark, data_dir, keep_arrival=True)
+    if current_path:
+        rows = rows.unionByName(spark.read.parquet(current_path))
+    quality.patient_upsert(rows, keep_arrival=True).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def write_quarantines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write every feed's rejected or untypeable lines, with reasons, under ``out_dir/quarantine``."""
+    q = f"{out_dir}/quarantine"
+    patient_line_rejects(spark, data_dir).write.mode("overwrite").parquet(f"{q}/patient_lines")
+    diagnosis_line_faults(spark, data_dir).write.mode("overwrite").parquet(f"{q}/diagnosis_lines")
+    prescription_line_faults(spark, data_dir).write.mode("overwrite").parquet(f"{q}/prescription_lines")
+
+
+def import_legacy(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Append the legacy export's good lines to the typed tables and quarantine the rest.
+
+    Rows are typed exactly like current lines and appended to the tables of
+    ``write_typed_tables``; faulty lines go to ``out_dir/quarantine/legacy_*``
+    with their reasons instead of failing the run.  The export is a one-off:
+    importing it twice appends it twice.
+    """
+    d_lines = read_feed(spark, data_dir, LEGACY_DIAGNOSIS_FEED)
+    rx_lines = read_feed(spark, data_dir, LEGACY_PRESCRIPTION_FEED)
+    (
+        ingest.type_diagnoses(d_lines, only_valid=True, doctor_text=True, keep_arrival=True)
+        .write.mode("append").partitionBy("diagYear").parquet(f"{out_dir}/diagnoses")
+    )
+    ingest.type_prescriptions(rx_lines, only_valid=True, id_text=True).write.mode("append").parquet(
+        f"{out_dir}/prescriptions"
+    )
+    ingest.diagnosis_faults(d_lines).write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine/legacy_diagnosis_lines"
+    )
+    ingest.prescription_faults(rx_lines).write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine/legacy_prescription_lines"
+    )

@@ -229,12 +229,12 @@ def prescription_faults(lines: DataFrame) -> DataFrame:
     )
 
 
-def type_prescriptions(lines: DataFrame, only_valid: bool = False) -> DataFrame:
+def type_prescriptions(lines: DataFrame, only_valid: bool = False, id_text: bool = False) -> DataFrame:
     """Typed prescription rows; with only_valid, faulty lines are left out."""
     df = _with_fields(lines)
     if only_valid:
         df = df.where(prescription_fault_reason().isNull())
-    return df.select("file_name", "line_no", *_typed_prescription_columns(checked=only_valid))
+    return df.select("file_name", "line_no", *_typed_prescription_columns(only_valid, id_text))
 
 
 def load_prescriptions(lines: DataFrame, validate: str = "inline", id_text: bool = False) -> DataFrame:

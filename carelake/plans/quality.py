@@ -85,20 +85,23 @@ def duplicate_patient_ids(patients: DataFrame) -> DataFrame:
     return out.where(F.col("records") >= 2)
 
 
-def patient_upsert(patients_with_arrival: DataFrame) -> DataFrame:
+def patient_upsert(patients_with_arrival: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """One current record per patient id: latest arrival (null earliest), then file name, then line.
 
     A single max-by aggregate, so it folds partially per task and its result
-    does not depend on the order in which files are merged.
+    does not depend on the order in which files are merged; merging a result
+    (with ``keep_arrival``) together with more rows gives the same table as
+    merging all rows at once.
     """
     fields = ["patientName", "address", "dateOfBirth", "birthYear", "birthMonth", "birthDay"]
+    kept = [*fields, "file_name", "line_no", *(["arrived_at"] if keep_arrival else [])]
     order = F.struct(
         F.col("arrived_at").isNotNull().alias("a0"), F.col("arrived_at").alias("a1"),
         F.col("file_name").alias("a2"), F.col("line_no").alias("a3"),
     )
-    best = F.max_by(F.struct(*fields, "file_name", "line_no"), order).alias("w")
+    best = F.max_by(F.struct(*fields, "file_name", "line_no", "arrived_at"), order).alias("w")
     out = patients_with_arrival.groupBy("patientId").agg(best)
-    return out.select("patientId", *[F.col("w")[c].alias(c) for c in [*fields, "file_name", "line_no"]])
+    return out.select("patientId", *[F.col("w")[c].alias(c) for c in kept])
 
 
 def repeated_diagnosis_lines(lines: DataFrame) -> DataFrame:

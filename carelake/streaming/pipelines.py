@@ -363,7 +363,7 @@ def start_patient_upsert(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = _validated(batch, ingest.patient_faults, "patient")
-        winners = _winners(ingest.type_patients(lines, keep_arrival=True))
+        winners = quality.patient_upsert(ingest.type_patients(lines, keep_arrival=True), keep_arrival=True)
         log.write(winners, batch_id)
         lines.unpersist()
 
@@ -371,19 +371,6 @@ def start_patient_upsert(
     return _start(stream, handle, checkpoint_dir, available_now)
 
 
-def _winners(patients_with_arrival: DataFrame) -> DataFrame:
-    fields = ["patientName", "address", "dateOfBirth", "birthYear", "birthMonth", "birthDay"]
-    order = F.struct(
-        F.col("arrived_at").isNotNull().alias("a0"), F.col("arrived_at").alias("a1"),
-        F.col("file_name").alias("a2"), F.col("line_no").alias("a3"),
-    )
-    best = F.max_by(F.struct(*fields, "file_name", "line_no", "arrived_at"), order).alias("w")
-    out = patients_with_arrival.groupBy("patientId").agg(best)
-    return out.select(
-        "patientId", *[F.col("w")[c].alias(c) for c in [*fields, "file_name", "line_no", "arrived_at"]]
-    )
-
-
 def read_patient_upsert(spark: SparkSession, out_dir: str) -> DataFrame | None:
     log = BatchLog(f"{out_dir}/patient_versions").read(spark)
     if log is None:
