@@ -48,6 +48,24 @@ def _start(
     return writer.start()
 
 
+SNAPSHOT_EVERY = 20
+
+
+def _log_updates(log: BatchLog, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY):
+    """A batch handler that logs a keyed update stream and snapshots it now and then.
+
+    Readers of the log merge the newest snapshot with the batches after it,
+    so their cost follows the recent changes, not the whole history.
+    """
+
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        log.write(updates, batch_id)
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            log.snapshot(updates.sparkSession, keys, batch_id - 1)
+
+    return handle
+
+
 def _validated(batch: DataFrame, faults: Callable[[DataFrame], DataFrame], feed: str) -> DataFrame:
     """Persist a micro-batch of lines and fail before writing if any line cannot be typed."""
     lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -135,12 +153,11 @@ def start_diagnoses_per_date(
     log = BatchLog(f"{out_dir}/date_counts")
     typed = ingest.load_diagnoses(read_landing(spark, landing_dir, max_files_per_trigger, file_format))
     counts = typed.groupBy("date").agg(F.count(F.lit(1)).alias("diagnosisCount"))
-    return _start(counts, lambda df, i: log.write(df, i), checkpoint_dir, available_now, "update")
+    return _start(counts, _log_updates(log, ["date"]), checkpoint_dir, available_now, "update")
 
 
 def read_diagnoses_per_date(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    log = BatchLog(f"{out_dir}/date_counts").read(spark)
-    return None if log is None else latest_per_key(log, ["date"])
+    return BatchLog(f"{out_dir}/date_counts").read_latest(spark, ["date"])
 
 
 def start_busiest_date(
@@ -230,10 +247,9 @@ def start_epidemic_months(
 
 
 def read_epidemic_months(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    log = BatchLog(f"{out_dir}/epidemic_months").read(spark)
-    if log is None:
+    current = BatchLog(f"{out_dir}/epidemic_months").read_latest(spark, ["yearMonth"])
+    if current is None:
         return None
-    current = latest_per_key(log, ["yearMonth"])
     return current.where("epidemic").select("yearMonth", "diagnosis", "votes", "doctors").orderBy(
         "yearMonth"
     )
@@ -260,12 +276,11 @@ def start_dedup_diagnosis_lines(
     )
     kept = lines.groupBy(source.alias("source_file"), "line_no").agg(F.min(order).alias("k"))
     kept = kept.select("source_file", "line_no", F.col("k.line").alias("line"))
-    return _start(kept, lambda df, i: log.write(df, i), checkpoint_dir, available_now, "update")
+    return _start(kept, _log_updates(log, ["source_file", "line_no"]), checkpoint_dir, available_now, "update")
 
 
 def read_dedup_diagnosis_lines(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    log = BatchLog(f"{out_dir}/dedup_lines").read(spark)
-    return None if log is None else latest_per_key(log, ["source_file", "line_no"])
+    return BatchLog(f"{out_dir}/dedup_lines").read_latest(spark, ["source_file", "line_no"])
 
 
 def start_late_diagnosis_lines(
@@ -299,14 +314,15 @@ def start_arrival_hourly_counts(
     per_file = lines.groupBy(F.window("arrived_at", "1 hour").start.alias("window_start"), "file_name").agg(
         F.count(F.lit(1)).alias("lines")
     )
-    return _start(per_file, lambda df, i: log.write(df, i), checkpoint_dir, available_now, "update")
+    return _start(
+        per_file, _log_updates(log, ["window_start", "file_name"]), checkpoint_dir, available_now, "update"
+    )
 
 
 def read_arrival_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    log = BatchLog(f"{out_dir}/hourly").read(spark)
-    if log is None:
+    current = BatchLog(f"{out_dir}/hourly").read_latest(spark, ["window_start", "file_name"])
+    if current is None:
         return None
-    current = latest_per_key(log, ["window_start", "file_name"])
     return current.groupBy("window_start").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("files")
     )
@@ -328,16 +344,15 @@ def start_doctor_activity_sessions(
     counts = days.where(F.col("day").isNotNull()).groupBy("doctorId", "day").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    return _start(counts, lambda df, i: log.write(df, i), checkpoint_dir, available_now, "update")
+    return _start(counts, _log_updates(log, ["doctorId", "day"]), checkpoint_dir, available_now, "update")
 
 
 def read_doctor_activity_sessions(spark: SparkSession, out_dir: str, gap_days: int = 30) -> DataFrame | None:
     from pyspark.sql import Window
 
-    log = BatchLog(f"{out_dir}/doctor_days").read(spark)
-    if log is None:
+    per_day = BatchLog(f"{out_dir}/doctor_days").read_latest(spark, ["doctorId", "day"])
+    if per_day is None:
         return None
-    per_day = latest_per_key(log, ["doctorId", "day"])
     w = Window.partitionBy("doctorId").orderBy("day")
     starts = per_day.withColumn(
         "new", F.coalesce(F.datediff("day", F.lag("day").over(w)) > gap_days, F.lit(True)).cast("int")

@@ -148,3 +148,22 @@ def test_text_landing_file_with_a_bad_line_stops_the_load(spark):
     with pytest.raises(Exception, match="cannot be typed"):
         _run(p.start_load_diagnoses, spark, landing, out, ckpt, file_format="text")
     assert p.read_appended(spark, out, "diagnoses") is None
+
+
+def test_batch_log_snapshots_give_the_same_merged_view(spark):
+    from carelake.streaming.tables import BatchLog, latest_per_key
+
+    root = tempfile.mkdtemp(prefix="log-")
+    log = BatchLog(f"{root}/counts")
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 3), ("d", 1)], [("a", 7)]]
+    for i, rows in enumerate(batches):
+        log.write(spark.createDataFrame(rows, "k string, n long"), i)
+        log.write(spark.createDataFrame(rows, "k string, n long"), i)  # a replay changes nothing
+        if i in (1, 3):
+            log.snapshot(spark, ["k"], i)
+            log.snapshot(spark, ["k"], i)
+    want = {"a": 7, "b": 3, "c": 5, "d": 1}
+    assert {r.k: r.n for r in log.read_latest(spark, ["k"]).collect()} == want
+    assert {r.k: r.n for r in latest_per_key(log.read(spark), ["k"]).collect()} == want
+    assert {r.k: r.n for r in log.read_latest(spark, ["k"], upto=2).collect()} == {"a": 2, "b": 1, "c": 5}
+    assert log.latest_snapshot(spark, 2) == 1
