@@ -43,10 +43,6 @@ class FeedValidationError(ValueError):
     """A feed holds a line that its load cannot type; nothing was written."""
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines
-
-
 def _g(n: int) -> Column:
     """Field n of a line that passed validation (fast, no bounds check)."""
     return present_field(F.col("line"), n)
@@ -148,13 +144,13 @@ def _typed_patient_columns(checked: bool = False) -> list[Column]:
 
 def kept_patient_lines(lines: DataFrame) -> DataFrame:
     """Patient lines with exactly four fields and an all-digit id, plus their split fields."""
-    return _with_fields(lines).where(patient_drop_reason().isNull())
+    return lines.where(patient_drop_reason().isNull())
 
 
 def patient_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines the patient load drops, with the reason: the quarantine of that load."""
     return (
-        _with_fields(lines)
+        lines
         .select("file_name", "line_no", "line", patient_drop_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -223,7 +219,7 @@ def _typed_prescription_columns(checked: bool = False, id_text: bool = False) ->
 def prescription_faults(lines: DataFrame) -> DataFrame:
     """Prescription lines the load cannot type, with the first problem of each."""
     return (
-        _with_fields(lines)
+        lines
         .select("file_name", "line_no", "line", prescription_fault_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -231,7 +227,7 @@ def prescription_faults(lines: DataFrame) -> DataFrame:
 
 def type_prescriptions(lines: DataFrame, only_valid: bool = False, id_text: bool = False) -> DataFrame:
     """Typed prescription rows; with only_valid, faulty lines are left out."""
-    df = _with_fields(lines)
+    df = lines
     if only_valid:
         df = df.where(prescription_fault_reason().isNull())
     return df.select("file_name", "line_no", *_typed_prescription_columns(only_valid, id_text))
@@ -244,9 +240,9 @@ def load_prescriptions(lines: DataFrame, validate: str = "inline", id_text: bool
     """
     if validate == "eager":
         assert_no_faults(prescription_faults(lines), "prescription")
-        valid = _with_fields(lines).where(prescription_fault_reason().isNull())
+        valid = lines.where(prescription_fault_reason().isNull())
         return valid.select("file_name", "line_no", *_typed_prescription_columns(True, id_text))
-    df = _assert_valid(_with_fields(lines), prescription_fault_reason(), "prescription")
+    df = _assert_valid(lines, prescription_fault_reason(), "prescription")
     return df.select("file_name", "line_no", *_typed_prescription_columns(checked=True, id_text=id_text))
 
 
@@ -292,7 +288,7 @@ def _typed_diagnosis_columns(doctor_text: bool = False, checked: bool = False) -
 def diagnosis_faults(lines: DataFrame) -> DataFrame:
     """Diagnosis lines the load cannot type, with the first problem of each."""
     return (
-        _with_fields(lines)
+        lines
         .select("file_name", "line_no", "line", diagnosis_fault_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -309,7 +305,7 @@ def type_diagnoses(
     001042 and 1042 as two ids; ``only_valid`` leaves faulty
     lines out instead of typing them as nulls.
     """
-    df = _with_fields(lines)
+    df = lines
     if only_valid:
         df = df.where(diagnosis_fault_reason().isNull())
     extra = ["arrived_at"] if keep_arrival else []
@@ -327,7 +323,7 @@ def load_diagnoses(
         assert_no_faults(diagnosis_faults(lines), "diagnosis")
         return type_diagnoses(lines, only_valid=True, doctor_text=doctor_text, keep_arrival=keep_arrival)
     extra = ["arrived_at"] if keep_arrival else []
-    df = _assert_valid(_with_fields(lines), diagnosis_fault_reason(), "diagnosis")
+    df = _assert_valid(lines, diagnosis_fault_reason(), "diagnosis")
     return df.select(
         "file_name", "line_no", *_typed_diagnosis_columns(doctor_text, checked=True), *extra
     )
