@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.lines import date_part
-from carelake.operators.grouping import count_by_key, top_one
+from carelake.operators.grouping import count_by_key, global_argmax
 from carelake.operators.joins import joined_pair_counts
 from carelake.plans import voting
 from carelake.sources.feeds import publish
@@ -56,12 +56,13 @@ def text_path_answers(
         F.count(F.lit(1)).alias("patientCount")
     )
     in_year = diagnoses.where(date_part("date", 1) == year)
-    q32 = top_one(count_by_key(in_year, "date", "diagnosisCount"), "diagnosisCount", ["date"])
+    # These answers pick their best row by aggregation rather than by sorting.
+    q32 = global_argmax(count_by_key(in_year, "date", "diagnosisCount"), "date", "diagnosisCount")
     pairs = joined_pair_counts(
         in_year.select("date", "prescriptionText"), ["date"],
         prescriptions.select("prescriptionText"), [], "prescriptionText", "medCount",
     )
-    q33 = top_one(pairs, "medCount", ["date", "prescriptionText"])
+    q33 = global_argmax(pairs, ["date", "prescriptionText"], "medCount")
     return q31, q32, q33
 
 
