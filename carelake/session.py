@@ -22,6 +22,16 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for the streaming jobs: RocksDB keeps large keyed state (such as
+# every delivered line key of the de-duplication stream) on local disk instead
+# of the executor heap, with changelog checkpoints to the checkpoint folder.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "carelake", **conf: str) -> SparkSession:
     """A session with the recommended settings; extra settings override them."""
     builder = SparkSession.builder.appName(app_name)
