@@ -107,11 +107,9 @@ def answer_report(
 
 def _report_sql() -> str:
     from carelake.plans.sql_parts import DIAGNOSES_CTE, PATIENTS_CTE, PRESCRIPTIONS_CTE, with_ctes
-    from carelake.plans.voting import EPIDEMIC_SUMMARY_TEXT_SQL
+    from carelake.plans.voting import EPIDEMIC_SUMMARY_SQL_EXPR, VOTE_CTES
 
-    summary = EPIDEMIC_SUMMARY_TEXT_SQL.split("\nSELECT COALESCE", 1)[1]
-    votes_ctes = EPIDEMIC_SUMMARY_TEXT_SQL.split("\nSELECT COALESCE", 1)[0].split(DIAGNOSES_CTE, 1)[1]
-    return with_ctes(DIAGNOSES_CTE, PRESCRIPTIONS_CTE, PATIENTS_CTE) + votes_ctes + """
+    return with_ctes(DIAGNOSES_CTE, PRESCRIPTIONS_CTE, PATIENTS_CTE) + VOTE_CTES + """
 , answers AS (
   SELECT 1 AS position, 'q21' AS label,
          CAST((SELECT COUNT(*) FROM patients WHERE birthYear = 1999) AS VARCHAR) AS value
@@ -135,7 +133,8 @@ def _report_sql() -> str:
                     WHERE split_part(d.date, '-', 1) = '2024' GROUP BY d.date, pid
                     ORDER BY COUNT(*) DESC, d.date, pid LIMIT 1)
   UNION ALL
-  SELECT 7, 'q4', (SELECT COALESCE""" + summary.replace("AS summary", "") + """)
+  SELECT 7, 'q4', (SELECT """ + EPIDEMIC_SUMMARY_SQL_EXPR + """
+                   FROM tally JOIN totals USING (yearMonth) WHERE 2 * votes > doctors)
 )
 SELECT CAST(position AS INTEGER) AS position, label, value,
        '>> [' || label || ': ' || value || ']' AS line
