@@ -270,10 +270,12 @@ def answer_report(
 ) -> DataFrame:
     """Load and validate the three feeds, publish the views and emit the seven answer lines.
 
-    The typed tables are written once (validating every line) and the seven
-    questions then read only the columns they need from them.
+    The prescription and diagnosis tables, each read by several questions,
+    are written once (validating every line) and the questions then read only
+    the columns they need from them; the much smaller patient feed is read
+    directly by its two questions.
     """
-    p = materialize(patients(spark, data_dir), "patients")
+    p = patients(spark, data_dir)
     rx = materialize(
         ingest.load_prescriptions(read_feed(spark, data_dir, PRESCRIPTION_FEED), id_text=True),
         "prescriptions",
