@@ -50,6 +50,7 @@ def skew_aware_join(
     how: str = "inner",
     rows_per_task: int = 2_000_000,
     max_hot_keys: int = 1000,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on ``on`` that splits hot keys of the left side across tasks.
 
@@ -58,11 +59,15 @@ def skew_aware_join(
     and its right rows are copied once per piece.  Every output pair is still
     produced exactly once, but a key holding a third of the data no longer
     lands in one task.  Cold keys join as usual (piece 0).  ``how`` may be
-    'inner' or 'left'.
+    'inner' or 'left'.  ``hot`` may pass precomputed ``hot_keys`` output, for
+    example counted from a cheaper projection of the same input; which keys
+    are salted never changes the result, only how the work is spread.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_aware_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(left, on, rows_per_task, max_hot_keys))
+    if hot is None:
+        hot = hot_keys(left, on, rows_per_task, max_hot_keys)
+    hot = F.broadcast(hot)
     lcols = left.columns
     salted_left = left.join(hot, on, "left").withColumn(
         "_piece",

@@ -59,8 +59,15 @@ def medicine_usage_by_month(diagnoses: DataFrame, prescriptions: DataFrame) -> D
     )
 
 
-def diagnosis_prescription_join(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """Every diagnosis row paired with every medicine line of its prescription (inner join)."""
+def diagnosis_prescription_join(
+    diagnoses: DataFrame, prescriptions: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
+    """Every diagnosis row paired with every medicine line of its prescription (inner join).
+
+    Prescription ids cited by very many diagnosis rows are salted across
+    tasks (``operators.joins.skew_aware_join``); ``hot`` may pass those ids
+    when they were counted elsewhere.
+    """
     d = diagnoses.select(
         F.col("file_name").alias("d_file_name"), F.col("line_no").alias("d_line_no"),
         "patientId", "doctorId", "date", "diagnosis", "prescriptionId",
@@ -69,7 +76,7 @@ def diagnosis_prescription_join(diagnoses: DataFrame, prescriptions: DataFrame)
         F.col("file_name").alias("p_file_name"), F.col("line_no").alias("p_line_no"),
         "prescriptionId", "medicineId", "dosage",
     )
-    j = skew_aware_join(d, p, "prescriptionId")
+    j = skew_aware_join(d, p, "prescriptionId", hot=hot)
     return j.select(
         "d_file_name", "d_line_no", "p_file_name", "p_line_no", "patientId", "doctorId",
         "date", "diagnosis", "prescriptionId", "medicineId", "dosage",
