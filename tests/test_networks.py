@@ -121,3 +121,13 @@ def test_doctor_rank_matches_dense_power_iteration_on_feed(spark, sf001):
     for v, (r, k) in want.items():
         assert got[v][1] == k
         assert abs(got[v][0] - r) <= 1e-5 * r
+
+
+def test_components_on_a_long_chain(spark):
+    # Patients 100..1 linked in a path through doctors, so labels must travel far.
+    n = 100
+    lines = [f"{p},{d},2024-01-01,a,0" for d in range(1, n) for p in (n + 1 - d, n - d)]
+    d = ingest.load_diagnoses(feed(spark, lines))
+    got = {r.patientId: (r.componentId, r.componentPatients)
+           for r in networks.patient_doctor_components(d).collect()}
+    assert got == {p: (1, n) for p in range(1, n + 1)}
