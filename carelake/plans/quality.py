@@ -105,8 +105,20 @@ def patient_upsert(patients_with_arrival: DataFrame, keep_arrival: bool = False)
 
 
 def repeated_diagnosis_lines(lines: DataFrame) -> DataFrame:
-    """Raw diagnosis line texts occurring two or more times, with copies and files."""
-    out = lines.groupBy("line").agg(
+    """Raw diagnosis line texts occurring two or more times, with copies and files.
+
+    Most lines are unique, so grouping by the text would shuffle the whole
+    feed.  Instead 64-bit hashes of the lines are counted first (eight bytes
+    per distinct line cross the network), and only lines whose hash occurs
+    twice or more - true repeats plus rare hash collisions - are grouped by
+    their exact text, which also removes the collisions.
+    """
+    h = F.xxhash64("line").alias("_h")
+    repeated = lines.select(h).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") >= 2
+    )
+    candidates = lines.withColumn("_h", h).join(repeated.select("_h"), "_h", "left_semi")
+    out = candidates.groupBy("line").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files")
     )
     return out.where(F.col("copies") >= 2)
