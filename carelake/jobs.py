@@ -2,8 +2,10 @@
 
 Every job takes ``(spark, data_dir)`` plus the analysis' parameters with
 their defaults.  The folder holds one Parquet table per feed
-(``patient_lines.parquet`` and so on).  Jobs that load a feed validate it
-first and raise ``FeedValidationError`` when the load would fail.
+(``patient_lines.parquet`` and so on).  Jobs validate the feeds they load in
+the same pass that reads them: a feed with a line its load cannot type makes
+the job fail ("line cannot be typed", with the file and line number), and a
+failing write commits nothing.
 """
 
 from __future__ import annotations
@@ -39,16 +41,19 @@ from carelake.sources.feeds import (
 # --- loads ------------------------------------------------------------------
 
 def patients(spark: SparkSession, data_dir: str, keep_arrival: bool = False) -> DataFrame:
+    """Typed patient rows of the folder's patient feed (malformed lines dropped)."""
     return ingest.load_patients(read_feed(spark, data_dir, PATIENT_FEED), keep_arrival)
 
 
 def prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed prescription rows of the folder's prescription feed."""
     return ingest.load_prescriptions(read_feed(spark, data_dir, PRESCRIPTION_FEED))
 
 
 def diagnoses(
     spark: SparkSession, data_dir: str, doctor_text: bool = False, keep_arrival: bool = False
 ) -> DataFrame:
+    """Typed diagnosis rows of the folder's diagnosis feed (options as in ``ingest.type_diagnoses``)."""
     return ingest.load_diagnoses(
         read_feed(spark, data_dir, DIAGNOSIS_FEED), doctor_text=doctor_text, keep_arrival=keep_arrival
     )
