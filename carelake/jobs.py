@@ -201,6 +201,10 @@ def diagnosis_prescription_join(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def prescription_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.prescription_fanout(diagnoses(spark, data_dir), prescriptions(spark, data_dir))
+
+
 def patient_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.patient_visit_summary(diagnoses(spark, data_dir), patients(spark, data_dir))
 

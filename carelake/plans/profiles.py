@@ -135,6 +135,22 @@ def diagnosis_age_profile(diagnoses: DataFrame, current_patients: DataFrame, ban
     )
 
 
+def prescription_fanout(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """Per prescription id on either side: citing diagnosis rows, medicine lines and their product.
+
+    ``joinedRows`` is the number of rows the id contributes to the
+    diagnosis-prescription join; the largest values show which ids a
+    materialised join must salt.  Ids missing on one side get 0 there.
+    """
+    cited = diagnoses.groupBy("prescriptionId").agg(F.count(F.lit(1)).alias("diagnosisRows"))
+    lines = prescriptions.groupBy("prescriptionId").agg(F.count(F.lit(1)).alias("medicineLines"))
+    both = cited.join(lines, "prescriptionId", "full").fillna(0, ["diagnosisRows", "medicineLines"])
+    return both.select(
+        "prescriptionId", "diagnosisRows", "medicineLines",
+        (F.col("diagnosisRows") * F.col("medicineLines")).alias("joinedRows"),
+    )
+
+
 # Reference SQL (DuckDB over the raw line tables).
 
 MONTH_TOP_DIAGNOSIS_BY_ROWS_SQL = with_ctes(DIAGNOSES_CTE) + """
@@ -199,3 +215,12 @@ SELECT d.diagnosis, CAST(floor((d.diagYear - p.birthYear) / 10) * 10 AS INTEGER)
 FROM diagnoses d JOIN current_patients p USING (patientId)
 GROUP BY 1, 2
 """
+
+PRESCRIPTION_FANOUT_SQL = with_ctes(DIAGNOSES_CTE, PRESCRIPTIONS_CTE) + """
+, cited AS (SELECT prescriptionId, COUNT(*) AS diagnosisRows FROM diagnoses GROUP BY 1),
+lines AS (SELECT prescriptionId, COUNT(*) AS medicineLines FROM prescriptions GROUP BY 1)
+SELECT COALESCE(c.prescriptionId, l.prescriptionId) AS prescriptionId,
+       COALESCE(c.diagnosisRows, 0) AS diagnosisRows, COALESCE(l.medicineLines, 0) AS medicineLines,
+       COALESCE(c.diagnosisRows, 0) * COALESCE(l.medicineLines, 0) AS joinedRows
+FROM cited c FULL OUTER JOIN lines l ON c.prescriptionId = l.prescriptionId
+"""
