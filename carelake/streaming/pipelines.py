@@ -255,6 +255,34 @@ def read_epidemic_months(spark: SparkSession, out_dir: str) -> DataFrame | None:
     )
 
 
+def read_epidemic_changes(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Every change of a month's epidemic status, batch by batch, for alerting.
+
+    ``change`` is 'appeared' (a month gains a majority diagnosis), 'changed'
+    (its majority diagnosis is replaced) or 'vanished' (late lines remove the
+    majority); ``diagnosis``, ``votes`` and ``doctors`` describe the month's
+    leader after the batch.  Months are compared with their previous outcome
+    in the log, so a month's history is as long as the number of batches that
+    touched it.
+    """
+    from pyspark.sql import Window
+
+    log = BatchLog(f"{out_dir}/epidemic_months").read(spark)
+    if log is None:
+        return None
+    w = Window.partitionBy("yearMonth").orderBy("batch_id")
+    prev_ep = F.coalesce(F.lag("epidemic").over(w), F.lit(False))
+    prev_dx = F.lag("diagnosis").over(w)
+    change = (
+        F.when(F.col("epidemic") & ~prev_ep, F.lit("appeared"))
+        .when(~F.col("epidemic") & prev_ep, F.lit("vanished"))
+        .when(F.col("epidemic") & (F.col("diagnosis") != prev_dx), F.lit("changed"))
+    )
+    return log.select(
+        "batch_id", "yearMonth", change.alias("change"), "diagnosis", "votes", "doctors"
+    ).where(F.col("change").isNotNull())
+
+
 def start_dedup_diagnosis_lines(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,

@@ -167,3 +167,25 @@ def test_batch_log_snapshots_give_the_same_merged_view(spark):
     assert {r.k: r.n for r in latest_per_key(log.read(spark), ["k"]).collect()} == want
     assert {r.k: r.n for r in log.read_latest(spark, ["k"], upto=2).collect()} == {"a": 2, "b": 1, "c": 5}
     assert log.latest_snapshot(spark, 2) == 1
+
+
+def test_epidemic_changes_follow_the_batches(spark):
+    root, landing, out, ckpt = _dirs()
+    _land(spark, landing, FILE_A)
+    _run(p.start_epidemic_months, spark, landing, out, ckpt)
+    # A late file adds a February majority and a January vote that keeps flu ahead.
+    _land(spark, landing, FILE_B)
+    _run(p.start_epidemic_months, spark, landing, out, ckpt)
+    # Two more January doctors split their votes: flu loses its majority.
+    _land(spark, landing, {"d/s1/late.csv": (T2, ["8,8,2024-01-20,cold,0", "9,9,2024-01-21,asthma,0"])})
+    _run(p.start_epidemic_months, spark, landing, out, ckpt)
+    # Three more cold doctors: January gains a majority again, for another diagnosis.
+    _land(spark, landing, {"d/s1/later.csv": (T2, [f"{d},{d},2024-01-22,cold,0" for d in (10, 11, 12)])})
+    _run(p.start_epidemic_months, spark, landing, out, ckpt)
+    # One more flu doctor in February: cold keeps its majority there, so no change.
+    _land(spark, landing, {"d/s1/feb.csv": (T2, ["13,13,2024-02-05,flu,0"])})
+    _run(p.start_epidemic_months, spark, landing, out, ckpt)
+    changes = [(r.batch_id, r.yearMonth, r.change, r.diagnosis)
+               for r in p.read_epidemic_changes(spark, out).orderBy("batch_id", "yearMonth").collect()]
+    assert changes == [(0, "2024-01", "appeared", "flu"), (1, "2024-02", "appeared", "cold"),
+                       (2, "2024-01", "vanished", "cold"), (3, "2024-01", "appeared", "cold")]
