@@ -4,8 +4,8 @@
 
 JOB is a function of ``carelake.jobs`` (for example ``busiest_date``); extra
 ``--name value`` pairs become its keyword parameters (numbers are parsed).
-With ``--out`` the result is written as Parquet, otherwise its first rows are
-shown.  Session settings come from ``spark-submit``/``--conf`` as usual, with
+With ``--out`` the result is written as Parquet to that new folder (an
+existing folder is never replaced), otherwise its first rows are shown.  Session settings come from ``spark-submit``/``--conf`` as usual, with
 the library's recommended settings applied on top.
 """
 
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m carelake", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=_job_names())
     parser.add_argument("data_dir")
-    parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args, rest = parser.parse_known_args(argv)
     if len(rest) % 2:
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"carelake-{args.job}")
     df = getattr(jobs, args.job)(spark, args.data_dir, **params)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

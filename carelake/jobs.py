@@ -381,18 +381,20 @@ def write_typed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None
     """Validate the three current feeds and write them as typed Parquet tables.
 
     Each feed is validated in the same pass that writes it; a feed with an
-    untypeable line fails its write, and a failed write commits nothing.
+    untypeable line fails its write, and a failed write commits nothing.  The
+    tables go to new folders under ``out_dir``; existing tables are never
+    replaced (the write fails instead).
     Diagnoses are partitioned by ``diagYear``, so year filters prune whole
     folders; every table keeps ``file_name`` and ``line_no`` and the
     as-written id columns the doctor-vote and text-path analyses need.
     """
-    patients(spark, data_dir, keep_arrival=True).write.mode("overwrite").parquet(f"{out_dir}/patients")
+    patients(spark, data_dir, keep_arrival=True).write.parquet(f"{out_dir}/patients")
     ingest.load_prescriptions(
         read_feed(spark, data_dir, PRESCRIPTION_FEED), id_text=True
-    ).write.mode("overwrite").parquet(f"{out_dir}/prescriptions")
+    ).write.parquet(f"{out_dir}/prescriptions")
     (
         diagnoses(spark, data_dir, doctor_text=True, keep_arrival=True)
-        .write.mode("overwrite").partitionBy("diagYear").parquet(f"{out_dir}/diagnoses")
+        .write.partitionBy("diagYear").parquet(f"{out_dir}/diagnoses")
     )
 
 
@@ -419,16 +421,16 @@ def merge_patients(
     rows = patients(spark, data_dir, keep_arrival=True)
     if current_path:
         rows = rows.unionByName(spark.read.parquet(current_path))
-    quality.patient_upsert(rows, keep_arrival=True).write.mode("overwrite").parquet(out_path)
+    quality.patient_upsert(rows, keep_arrival=True).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
 def write_quarantines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write every feed's rejected or untypeable lines, with reasons, under ``out_dir/quarantine``."""
+    """Write every feed's rejected or untypeable lines, with reasons, to new folders under ``out_dir/quarantine``."""
     q = f"{out_dir}/quarantine"
-    patient_line_rejects(spark, data_dir).write.mode("overwrite").parquet(f"{q}/patient_lines")
-    diagnosis_line_faults(spark, data_dir).write.mode("overwrite").parquet(f"{q}/diagnosis_lines")
-    prescription_line_faults(spark, data_dir).write.mode("overwrite").parquet(f"{q}/prescription_lines")
+    patient_line_rejects(spark, data_dir).write.parquet(f"{q}/patient_lines")
+    diagnosis_line_faults(spark, data_dir).write.parquet(f"{q}/diagnosis_lines")
+    prescription_line_faults(spark, data_dir).write.parquet(f"{q}/prescription_lines")
 
 
 def import_legacy(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -448,9 +450,9 @@ def import_legacy(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     ingest.type_prescriptions(rx_lines, only_valid=True, id_text=True).write.mode("append").parquet(
         f"{out_dir}/prescriptions"
     )
-    ingest.diagnosis_faults(d_lines).write.mode("overwrite").parquet(
+    ingest.diagnosis_faults(d_lines).write.parquet(
         f"{out_dir}/quarantine/legacy_diagnosis_lines"
     )
-    ingest.prescription_faults(rx_lines).write.mode("overwrite").parquet(
+    ingest.prescription_faults(rx_lines).write.parquet(
         f"{out_dir}/quarantine/legacy_prescription_lines"
     )
