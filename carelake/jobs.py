@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.functions.lines import line_field
+from carelake.functions.lines import present_field
 from carelake.operators import ingest
 from carelake.operators.joins import hot_keys
 from carelake.plans import (
@@ -191,10 +191,11 @@ def diagnosis_prescription_join(spark: SparkSession, data_dir: str) -> DataFrame
     """The materialised diagnosis-prescription join, hot prescription ids salted.
 
     Hot ids are counted from the raw prescription-id field alone, skipping
-    the full line validation that the joined rows go through.
+    the full line validation that the joined rows go through (a short, bad
+    line only adds noise to the counts; the load itself still rejects it).
     """
     lines = read_feed(spark, data_dir, DIAGNOSIS_FEED)
-    key = line_field("line", 5).try_cast("int").alias("prescriptionId")
+    key = present_field("line", 5).try_cast("int").alias("prescriptionId")
     hot = hot_keys(lines.select(key), "prescriptionId", 2_000_000, 1000)
     return profiles.diagnosis_prescription_join(
         ingest.load_diagnoses(lines), prescriptions(spark, data_dir), hot=hot

@@ -189,3 +189,15 @@ def test_epidemic_changes_follow_the_batches(spark):
                for r in p.read_epidemic_changes(spark, out).orderBy("batch_id", "yearMonth").collect()]
     assert changes == [(0, "2024-01", "appeared", "flu"), (1, "2024-02", "appeared", "cold"),
                        (2, "2024-01", "vanished", "cold"), (3, "2024-01", "appeared", "cold")]
+
+
+def test_epidemic_change_of_diagnosis(spark):
+    root, landing, out, ckpt = _dirs()
+    _land(spark, landing, {"a.csv": (T1, ["1,1,2024-01-02,flu,0"])})
+    _run(p.start_epidemic_months, spark, landing, out, ckpt)
+    # Two more doctors vote cold: the January majority moves from flu to cold.
+    _land(spark, landing, {"b.csv": (T2, ["1,2,2024-01-03,cold,0", "1,3,2024-01-04,cold,0"])})
+    _run(p.start_epidemic_months, spark, landing, out, ckpt)
+    changes = [(r.batch_id, r.change, r.diagnosis, r.votes, r.doctors)
+               for r in p.read_epidemic_changes(spark, out).orderBy("batch_id").collect()]
+    assert changes == [(0, "appeared", "flu", 1, 1), (1, "changed", "cold", 2, 3)]
