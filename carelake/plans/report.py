@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 from carelake.functions.lines import date_part
 from carelake.operators.grouping import count_by_key, global_argmax
 from carelake.operators.joins import joined_pair_counts
+from carelake.operators.tables import sql_over_views
 from carelake.plans import voting
 from carelake.sources.feeds import publish
 
-COHORT_SQL = "SELECT COUNT(*) AS patientCount FROM patients WHERE birthYear = {year}"
+# The integer-path questions as SQL over the published views; ``:year`` is a
+# bound parameter.
+COHORT_SQL = "SELECT COUNT(*) AS patientCount FROM patients WHERE birthYear = :year"
 BUSIEST_DATE_SQL = (
-    "SELECT date, COUNT(*) AS diagnosisCount FROM diagnoses WHERE diagYear = {year} "
+    "SELECT date, COUNT(*) AS diagnosisCount FROM diagnoses WHERE diagYear = :year "
     "GROUP BY date ORDER BY diagnosisCount DESC, date LIMIT 1"
 )
 COUNT_MEDS_VIEW_SQL = (
     "SELECT d.date, p.prescriptionId, COUNT(p.medicineId) AS medCount "
     "FROM diagnoses d JOIN prescriptions p ON d.prescriptionId = p.prescriptionId "
-    "WHERE d.diagYear = {year} GROUP BY d.date, p.prescriptionId"
+    "WHERE d.diagYear = :year GROUP BY d.date, p.prescriptionId"
 )
 LARGEST_PRESCRIPTION_SQL = (
     "SELECT date, medCount FROM countMeds ORDER BY medCount DESC, date, prescriptionId LIMIT 1"
@@ -82,10 +85,10 @@ def answer_report(
     publish(patients, "patients")
     publish(prescriptions, "prescriptions")
     publish(diagnoses, "diagnoses")
-    publish(spark.sql(COUNT_MEDS_VIEW_SQL.format(year=int(year))), "countMeds")
-    q21 = spark.sql(COHORT_SQL.format(year=int(birth_year)))
-    q22 = spark.sql(BUSIEST_DATE_SQL.format(year=int(year)))
-    q23 = spark.sql(LARGEST_PRESCRIPTION_SQL)
+    publish(sql_over_views(spark, COUNT_MEDS_VIEW_SQL, {"year": int(year)}), "countMeds")
+    q21 = sql_over_views(spark, COHORT_SQL, {"year": int(birth_year)})
+    q22 = sql_over_views(spark, BUSIEST_DATE_SQL, {"year": int(year)})
+    q23 = sql_over_views(spark, LARGEST_PRESCRIPTION_SQL)
     q31, q32, q33 = text_path_answers(patients, prescriptions, diagnoses, str(birth_year), str(year))
     q4 = voting.epidemic_summary_text(voting.epidemic_months(diagnoses))
     parts = [
