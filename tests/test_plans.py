@@ -35,3 +35,9 @@ def test_count_meds_never_materialises_the_join(spark, sf001):
     # Both join inputs are aggregates: the join sees one row per key per side.
     plan = _plan(jobs.count_meds(spark, sf001))
     assert plan.count("HashAggregate") >= 4
+
+
+def test_repeated_lines_group_only_candidate_texts(spark, sf001):
+    # Line hashes are counted first; full texts are grouped after a semi join on them.
+    plan = _plan(jobs.repeated_diagnosis_lines(spark, sf001))
+    assert "xxhash64" in plan and "LeftSemi" in plan
