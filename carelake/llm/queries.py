@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, packing, simhash, token_spans
-from carelake.llm.frames import read_table
+from carelake.llm import bpe, packing, perplexity, quality_ranking, simhash, token_spans, toxicity
+from carelake.llm.frames import held_out, read_table
 
 
 def ranks_path() -> str:
@@ -59,3 +59,28 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", codec), 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected toxicity grade of every document, and whether it counts as toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_severity(docs, read_table(spark, data_dir, "labels"))
+    return docs.select("doc_id", toxicity.severity("text", model).alias("severity")).withColumn(
+        "toxic", F.col("severity") >= toxicity.TOXIC_FROM
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels")
+    ranking = quality_ranking.fit_ranking(docs, labels.where(~held_out("doc_id", 5)))
+    return docs.select(
+        "doc_id", held_out("doc_id", 5).alias("held_out"), quality_ranking.score("text", ranking).alias("score")
+    ).withColumn("predicted", (F.col("score") >= quality_ranking.THRESHOLD).cast("int"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain counts and the verdict of the quality rules for every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return perplexity.apply_rules(docs).select("doc_id", "quality.*")
