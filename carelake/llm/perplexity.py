@@ -28,7 +28,7 @@ from carelake.llm.profile import profile
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 # Half the width of a band, in standard deviations.
-BAND_WIDTH = 6.0
+BAND_WIDTH = 3.0
 
 
 def trigrams(data: bytes) -> np.ndarray:
@@ -179,8 +179,8 @@ def apply_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     )
     q = F.col("quality")
     failed = (q["n_words"] < MIN_WORDS) | (q["n_repeat_words"] > MAX_REPEATED_SHARE * q["n_words"])
-    # The surprise of single bytes has a standard deviation near 2.
-    width = BAND_WIDTH * F.sqrt(F.col("_spread") ** 2 + 4 / F.greatest(q["n_bytes"], F.lit(1)))
+    # The surprise of single bytes varies, so the mean of a short text does.
+    width = BAND_WIDTH * F.sqrt(F.col("_spread") ** 2 + 1 / F.greatest(q["n_bytes"], F.lit(1)))
     usual = F.coalesce(F.abs(q["surprise"] - F.col("_middle")) <= width, F.lit(True))
     return measured.join(bands, "_lang", "left").select(
         *[c for c in docs.columns if c != "quality"],

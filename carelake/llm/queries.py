@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, packing, perplexity, quality_ranking, simhash, token_spans, toxicity
+from carelake.llm import bpe, maxent, packing, perplexity, quality_ranking, simhash, token_spans, toxicity
 from carelake.llm.frames import held_out, read_table
 
 
@@ -84,3 +84,10 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain counts and the verdict of the quality rules for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return perplexity.apply_rules(docs).select("doc_id", "quality.*")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("train", ~held_out("doc_id", 10))
+    scored = maxent.score(docs, "train")
+    return scored.withColumn("held_out", held_out("doc_id", 10))
