@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, maxent, packing, perplexity, quality_ranking, simhash, token_spans, toxicity
+from carelake.llm import (
+    bpe, embedding_dedup, html_text, maxent, packing, perplexity, quality_ranking, simhash, token_spans, toxicity,
+)
 from carelake.llm.frames import held_out, read_table
 
 
@@ -91,3 +93,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("train", ~held_out("doc_id", 10))
     scored = maxent.score(docs, "train")
     return scored.withColumn("held_out", held_out("doc_id", 10))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, and its length in characters."""
+    pages = read_table(spark, data_dir, "pages")
+    weights = html_text.fit_text_model(pages)
+    return pages.select("page_id", "url", html_text.extract("html", weights).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate component of every embedding."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
