@@ -26,13 +26,13 @@ from carelake.llm.frames import store, utf8
 
 FIT_ROWS = 20_000
 MAX_TERMS = 5_000
-MIN_DOCS = 5
+MIN_DOCS = 3
 PREFIXES = (4, 5, 6)
 # A toxic document with so many toxic terms has the next grade.
 GRADE_STEPS = (1, 4, 8)
 
 # Expected grades from here on count as toxic.
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3
 
 # ASCII punctuation separates words; other bytes belong to them.
 _WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -118,7 +118,7 @@ def fit_severity(
     # How many standard deviations a term's toxic documents lie above their usual share.
     share = bad / all_docs
     excess = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-    kept = counts.where((F.col("bad") >= MIN_DOCS) & (F.col("bad") > 0.5 * F.col("n")) & (excess > 5))
+    kept = counts.where((F.col("bad") >= MIN_DOCS) & (F.col("bad") > 0.5 * F.col("n")) & (excess > 4))
     names = [bytes(r[0]) for r in kept.orderBy(excess.desc(), "term").limit(MAX_TERMS).select("term").collect()]
     if not names:
         return Severity({}, np.full(1, 30.0))
