@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark import Broadcast
@@ -122,18 +123,20 @@ class Codec:
                                     .replace(r"\s", UNICODE_SPACE)
                                     .replace(r"\S", r"\P{White_Space}")).findall
         self._memo = Memo(self._chunk)
+        self._pre_tokens = Memo(self.token_ids)
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("_split", "_memo")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_split", "_memo", "_pre_tokens")}
 
     def __setstate__(self, state):
         self.__dict__.update(state)
         self._start()
 
-    def token_ids(self, pre_token: bytes) -> list[int]:
-        """Ids of one pre-token: the whole of it when it is in the vocabulary, else merged bytes."""
-        token, rank = self.slots[self.hash.slot(pre_token)]
-        return [rank] if token == pre_token else self._merge(pre_token)
+    def token_ids(self, pre_token: str) -> bytes:
+        """Packed ids of one pre-token: its own when it is in the vocabulary, else of merged bytes."""
+        piece = pre_token.encode()
+        token, rank = self.slots[self.hash.slot(piece)]
+        return array("i", [rank] if token == piece else self._merge(piece)).tobytes()
 
     def _merge(self, piece: bytes) -> list[int]:
         """Merge linked bytes; ``ends[i]`` is where the part that starts at i ends."""
@@ -161,19 +164,16 @@ class Codec:
         return ids
 
     def _chunk(self, chunk: str) -> bytes:
-        ids = [i for x in self._split(chunk) for i in self.token_ids(x.encode())]
-        return array("i", ids).tobytes()
+        return b"".join(map(self._pre_tokens.__getitem__, self._split(chunk)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
         if not text:
             return b""
         if _SPACE_IN_RUN.search(text):
-            chunks = self._split(text)
-        else:
-            first, *rest = text.split(" ")
-            chunks = [first, *map(" ".__add__, rest)]
-        return b"".join(map(self._memo.__getitem__, chunks))
+            return self._chunk(text)
+        first, *rest = text.split(" ")
+        return b"".join(map(self._memo.__getitem__, [first, *map(" ".__add__, rest)]))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -211,6 +211,9 @@ def decode(ids: str | Column, codec: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([codec.value.decode(x or []) for x in batch.to_pylist()], pa.binary())
+            flat, sizes = batch.flatten().to_numpy(), pc.list_value_length(batch).fill_null(0).to_numpy()
+            ends = np.cumsum(sizes)
+            rows = [flat[a:b].tolist() for a, b in zip(ends - sizes, ends)]
+            yield pa.array(map(codec.value.decode, rows), pa.binary())
 
     return data.asNondeterministic()(ids)
