@@ -191,7 +191,7 @@ def train(counts: DataFrame, rounds: int = ROUNDS) -> Weights:
         return run
 
     for t in range(1, rounds + 1):
-        parts = counts.mapInArrow(gradient(w), "g binary, tokens long").collect()
+        parts = counts.mapInArrow(gradient(Weights(*(x.astype(np.float32) for x in w))), "g binary, tokens long").collect()
         tokens = sum(p.tokens for p in parts)
         if not tokens:
             break

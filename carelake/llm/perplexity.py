@@ -22,13 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import utf8
+from carelake.llm.frames import store, utf8
 from carelake.llm.profile import profile
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 # Half the width of a band, in standard deviations.
 BAND_WIDTH = 3.0
+# Up to so many languages, their bands are sent to all executors.
+MAX_BROADCAST_BANDS = 10_000
 
 
 def trigrams(data: bytes) -> np.ndarray:
@@ -77,8 +79,8 @@ class KneserNey:
         # Lower orders count the different bytes seen before, not the occurrences.
         pairs, before = np.unique(grams & 0xFFFF, return_counts=True)
         singles, before_pair = np.unique(pairs & 0xFF, return_counts=True)
-        self.low, _ = self._level(singles, before_pair, 0, np.full(len(singles), 1 / 256))
-        self.floor = 1.0 / (256 * max(1, before_pair.sum()))
+        self.low, (_, rest) = self._level(singles, before_pair, 0, np.full(len(singles), 1 / 256))
+        self.floor = rest.sum() / 256 if len(rest) else 1 / 256
         self.singles, self.pairs, self.grams = singles, pairs, grams
         self.mid, self.mid_rest = self._level(pairs, before, 8, self._p1(pairs & 0xFF))
         self.high, self.high_rest = self._level(grams, counts, 8, self._p2(grams & 0xFFFF))
@@ -173,7 +175,10 @@ def apply_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     An input column named ``quality`` is replaced.
     """
     model = fit_model(docs, text_col)
-    bands = surprise_bands(docs, model, text_col, lang_col)
+    bands = store(surprise_bands(docs, model, text_col, lang_col), "bands")
+    # Usually a few rows: then the texts need no shuffle.
+    if bands.count() <= MAX_BROADCAST_BANDS:
+        bands = F.broadcast(bands)
     measured = docs.withColumn("quality", measure(text_col, model)).withColumn(
         "_lang", F.coalesce(F.col(lang_col), F.lit(""))
     )
