@@ -81,8 +81,8 @@ def year_month(date_text: Column | str) -> Column:
 
 
 def month_index(year: Column | str, month: Column | str) -> Column:
-    """Months since year 0: 12 * year + month - 1, so consecutive months differ by 1."""
-    return _col(year) * 12 + _col(month) - 1
+    """Months since year 0: 12 * year + month - 1, so consecutive months differ by 1 (64-bit: any 32-bit year fits)."""
+    return _col(year).cast("long") * 12 + _col(month) - 1
 
 
 def calendar_date(year: Column | str, month: Column | str, day: Column | str) -> Column:

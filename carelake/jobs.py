@@ -35,6 +35,7 @@ from carelake.sources.feeds import (
     materialize,
     publish,
     read_feed,
+    write_new,
 )
 
 
@@ -60,23 +61,23 @@ def diagnoses(
 
 
 def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed patients (malformed lines dropped), published as the view ``patients``."""
-    return publish(patients(spark, data_dir), "patients")
+    """Write the typed patients (malformed lines dropped); published as the view ``patients``."""
+    return publish(write_new(patients(spark, data_dir), "patients"), "patients")
 
 
 def load_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed prescriptions, published as the view ``prescriptions``; fails on a bad line."""
-    return publish(prescriptions(spark, data_dir), "prescriptions")
+    """Write the typed prescriptions, published as the view ``prescriptions``; a bad line fails the write."""
+    return publish(write_new(prescriptions(spark, data_dir), "prescriptions"), "prescriptions")
 
 
 def load_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed diagnoses with date parts, published as the view ``diagnoses``; fails on a bad line."""
-    return publish(diagnoses(spark, data_dir), "diagnoses")
+    """Write the typed diagnoses, published as the view ``diagnoses``; a bad line fails the write."""
+    return publish(write_new(diagnoses(spark, data_dir), "diagnoses"), "diagnoses")
 
 
 def patient_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patient lines the load drops, with the reason."""
-    return ingest.patient_line_rejects(read_feed(spark, data_dir, PATIENT_FEED))
+    """Write the patient lines that the load drops, with the reason, to a quarantine table."""
+    return write_new(ingest.patient_line_rejects(read_feed(spark, data_dir, PATIENT_FEED)), "quarantine/patient_lines")
 
 
 # --- the report's questions -------------------------------------------------
@@ -188,18 +189,22 @@ def medicine_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_prescription_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The materialised diagnosis-prescription join, hot prescription ids salted.
+    """Write the diagnosis-prescription join, hot prescription ids split across tasks.
 
-    Hot ids are counted from the raw prescription-id field alone, skipping
+    Hot ids are counted from the raw prescription-id fields alone, skipping
     the full line validation that the joined rows go through (a short, bad
     line only adds noise to the counts; the load itself still rejects it).
     """
     lines = read_feed(spark, data_dir, DIAGNOSIS_FEED)
-    key = present_field("line", 5).try_cast("int").alias("prescriptionId")
-    hot = hot_keys(lines.select(key), "prescriptionId", 2_000_000, 1000)
-    return profiles.diagnosis_prescription_join(
-        ingest.load_diagnoses(lines), prescriptions(spark, data_dir), hot=hot
+    cited = lines.select(present_field("line", 5).try_cast("int").alias("prescriptionId"))
+    listed = read_feed(spark, data_dir, PRESCRIPTION_FEED).select(
+        present_field("line", 1).try_cast("int").alias("prescriptionId")
     )
+    joined = profiles.diagnosis_prescription_join(
+        ingest.load_diagnoses(lines), prescriptions(spark, data_dir),
+        hot=hot_keys(cited, listed, "prescriptionId", 2_000_000),
+    )
+    return write_new(joined, "diagnosis_prescriptions")
 
 
 def prescription_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,30 +228,36 @@ def diagnosis_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- data quality -----------------------------------------------------------
 
 def diagnosis_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.diagnosis_line_faults(
+    """Write the diagnosis lines that a load fails on, with the first problem, to a quarantine table."""
+    faults = quality.diagnosis_line_faults(
         read_feed(spark, data_dir, DIAGNOSIS_FEED), read_feed(spark, data_dir, LEGACY_DIAGNOSIS_FEED)
     )
+    return write_new(faults, "quarantine/diagnosis_lines")
 
 
 def prescription_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.prescription_line_faults(
+    """Write the prescription lines that a load fails on, with the first problem, to a quarantine table."""
+    faults = quality.prescription_line_faults(
         read_feed(spark, data_dir, PRESCRIPTION_FEED),
         read_feed(spark, data_dir, LEGACY_PRESCRIPTION_FEED),
     )
+    return write_new(faults, "quarantine/prescription_lines")
 
 
 def legacy_diagnosis_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed good rows of the legacy diagnosis export (faulty lines go to its quarantine)."""
-    rows, _ = quality.legacy_diagnosis_import(read_feed(spark, data_dir, LEGACY_DIAGNOSIS_FEED))
-    return rows
+    """Write the legacy diagnosis export: good rows typed, faulty lines to a quarantine table."""
+    rows, faults = quality.legacy_diagnosis_import(read_feed(spark, data_dir, LEGACY_DIAGNOSIS_FEED))
+    write_new(faults, "quarantine/legacy_diagnosis_lines")
+    return write_new(rows, "legacy_diagnoses")
 
 
 def legacy_prescription_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed good rows of the legacy prescription export (faulty lines go to its quarantine)."""
-    rows, _ = quality.legacy_prescription_import(
+    """Write the legacy prescription export: good rows typed, faulty lines to a quarantine table."""
+    rows, faults = quality.legacy_prescription_import(
         read_feed(spark, data_dir, LEGACY_PRESCRIPTION_FEED)
     )
-    return rows
+    write_new(faults, "quarantine/legacy_prescription_lines")
+    return write_new(rows, "legacy_prescriptions")
 
 
 def unknown_patient_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +279,8 @@ def duplicate_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.patient_upsert(patients(spark, data_dir, keep_arrival=True))
+    """Merge the patient lines into a current patients table and return it."""
+    return write_new(quality.patient_upsert(patients(spark, data_dir, keep_arrival=True)), "current_patients")
 
 
 def repeated_diagnosis_lines(spark: SparkSession, data_dir: str) -> DataFrame:

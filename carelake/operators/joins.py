@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,56 +31,48 @@ def joined_pair_counts(
     return lc.join(rc, on).select(*lk, on, *rk, (F.col("_ln") * F.col("_rn")).alias(alias))
 
 
-def hot_keys(df: DataFrame, on: str, rows_per_task: int, max_keys: int) -> DataFrame:
-    """Keys of ``df`` with more than ``rows_per_task`` rows, with how many pieces to split each into.
+def hot_keys(left: DataFrame, right: DataFrame, on: str, rows_per_task: int) -> DataFrame:
+    """Keys whose joined rows need more than one task: ``(on, _pieces, _split_left)``.
 
-    The result is capped at the ``max_keys`` heaviest keys (a distributed
-    top-k), so it is safe to broadcast whatever the input size; lighter keys
-    are left to adaptive execution's skew-join splitting.
+    Work is measured in output rows, the product of a key's rows on both
+    sides, so a key that is frequent on either side is found.  A frequent key
+    without a partner gets zero pieces.  There are at most as many such keys as
+    ``rows_per_task`` goes into the rows of both sides and the output.
     """
-    counts = df.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.where(F.col("_n") > rows_per_task).orderBy(F.col("_n").desc()).limit(max_keys)
-    return heavy.select(on, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_pieces"))
+    counts = left.groupBy(on).agg(F.count(F.lit(1)).alias("_ln")).join(
+        right.groupBy(on).agg(F.count(F.lit(1)).alias("_rn")), on, "full"
+    ).fillna(0, ["_ln", "_rn"])
+    work = F.greatest(F.col("_ln") * F.col("_rn"), "_ln", "_rn")
+    pieces = F.when((F.col("_ln") > 0) & (F.col("_rn") > 0), F.ceil(work / rows_per_task)).otherwise(0)
+    return counts.where(work > rows_per_task).select(
+        on, pieces.cast("int").alias("_pieces"), (F.col("_ln") >= F.col("_rn")).alias("_split_left")
+    )
 
 
 def skew_aware_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str,
-    how: str = "inner",
-    rows_per_task: int = 2_000_000,
-    max_hot_keys: int = 1000,
-    hot: DataFrame | None = None,
+    left: DataFrame, right: DataFrame, on: str, rows_per_task: int = 2_000_000, hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Equi-join on ``on`` that splits hot keys of the left side across tasks.
+    """Inner equi-join on ``on`` that splits hot keys across tasks.
 
-    A key with more left rows than ``rows_per_task`` is salted: each of its
-    left rows goes to one of ``pieces`` sub-keys chosen by a hash of the row,
-    and its right rows are copied once per piece.  Every output pair is still
-    produced exactly once, but a key holding a third of the data no longer
-    lands in one task.  Cold keys join as usual (piece 0).  ``how`` may be
-    'inner' or 'left'.  ``hot`` may pass precomputed ``hot_keys`` output, for
-    example counted from a cheaper projection of the same input; which keys
-    are salted never changes the result, only how the work is spread.
+    The rows of a hot key on its larger side go to one of ``_pieces`` sub-keys
+    chosen by a hash of the row, and the rows of its other side are copied once
+    per piece.  Every output pair is still produced exactly once, but a key
+    holding a third of the data no longer lands in one task.  Hot keys without a
+    partner are dropped before the shuffle; other keys join as usual (piece 0).
+    ``hot`` may pass ``hot_keys`` output counted from a cheaper projection of the
+    same inputs.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("skew_aware_join supports inner and left joins")
     if hot is None:
-        hot = hot_keys(left, on, rows_per_task, max_hot_keys)
-    hot = F.broadcast(hot)
-    lcols = left.columns
-    salted_left = left.join(hot, on, "left").withColumn(
-        "_piece",
-        F.when(F.col("_pieces").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in lcols]), F.col("_pieces")).cast("int")
-        ),
-    ).drop("_pieces")
-    copied_right = right.join(hot, on, "left").withColumn(
-        "_piece",
-        F.explode(
-            F.when(F.col("_pieces").isNull(), F.array(F.lit(0))).otherwise(
-                F.sequence(F.lit(0), F.col("_pieces") - 1)
-            )
-        ),
-    ).drop("_pieces")
-    return salted_left.join(copied_right, [on, "_piece"], how).drop("_piece")
+        hot = hot_keys(left, right, on, rows_per_task)
+
+    def pieces(df: DataFrame, split: Column) -> DataFrame:
+        own = F.array(F.pmod(F.xxhash64(*df.columns), F.greatest("_pieces", F.lit(1))).cast("int"))
+        every = F.sequence(F.lit(0), F.col("_pieces") - 1)
+        piece = (
+            F.when(F.col("_pieces").isNull(), F.array(F.lit(0)))
+            .when(F.col("_pieces") == 0, F.array().cast("array<int>"))
+            .when(split, own).otherwise(every)
+        )
+        return df.join(hot, on, "left").select(*df.columns, F.explode(piece).alias("_piece"))
+
+    return pieces(left, F.col("_split_left")).join(pieces(right, ~F.col("_split_left")), [on, "_piece"]).drop("_piece")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,12 @@ def frequent_medicine_sets(prescriptions: DataFrame, min_support: float = 0.005)
     from pyspark.ml.fpm import FPGrowth
 
     baskets = prescriptions.groupBy("prescriptionId").agg(F.collect_set("medicineId").alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
+    # The smallest count that reaches the share, computed exactly; half a basket
+    # less keeps the miner's own rounding from moving it.
+    total = prescriptions.select("prescriptionId").distinct().count()
+    needed = max(1, ceil(Fraction(str(min_support)) * total))
+    share = min(1.0, (needed - 0.5) / max(1, total))
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets
     return sets.select(
         F.array_sort("items").alias("items"),

@@ -44,19 +44,23 @@ def prescription_sizes(prescriptions: DataFrame) -> DataFrame:
 def medicine_usage_by_month(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Per (month, medicine): joined pairs, distinct prescriptions and distinct patients.
 
-    Both sides are reduced to distinct keys with counts before the join;
-    joinedRows multiplies the counts back, so repeated lines still multiply.
+    Diagnoses are counted per (month, prescription) before they meet the
+    medicines, so each joined row stands for one distinct prescription and the
+    counts multiply back to the joined rows.  Patients are counted apart, from
+    their distinct (month, medicine) pairs.
     """
-    d = diagnoses.groupBy(year_month("date").alias("yearMonth"), "prescriptionId", "patientId").agg(
-        F.count(F.lit(1)).alias("dn")
-    )
+    d = diagnoses.select(year_month("date").alias("yearMonth"), "prescriptionId", "patientId")
     p = prescriptions.groupBy("prescriptionId", "medicineId").agg(F.count(F.lit(1)).alias("pn"))
-    j = d.join(p, "prescriptionId")
-    return j.groupBy("yearMonth", "medicineId").agg(
+    cited = d.groupBy("yearMonth", "prescriptionId").agg(F.count(F.lit(1)).alias("dn"))
+    usage = cited.join(p, "prescriptionId").groupBy("yearMonth", "medicineId").agg(
         F.sum(F.col("dn") * F.col("pn")).cast("bigint").alias("joinedRows"),
-        F.count_distinct("prescriptionId").alias("prescriptions"),
-        F.count_distinct("patientId").alias("patients"),
+        F.count(F.lit(1)).alias("prescriptions"),
     )
+    # A prescription without medicine lines, such as the id for none, drops out before the shuffle of patients.
+    known = d.join(p.select("prescriptionId").distinct(), "prescriptionId", "left_semi").distinct()
+    treated = known.join(p, "prescriptionId").select("yearMonth", "medicineId", "patientId").distinct()
+    patients = treated.groupBy("yearMonth", "medicineId").agg(F.count(F.lit(1)).alias("patients"))
+    return usage.join(patients, ["yearMonth", "medicineId"])
 
 
 def diagnosis_prescription_join(
@@ -86,12 +90,16 @@ def diagnosis_prescription_join(
 def patient_visit_summary(diagnoses: DataFrame, patients: DataFrame) -> DataFrame:
     """Per patient id among diagnoses: history counts, first/last real day, registration."""
     day = calendar_date("diagYear", "diagMonth", "diagDay")
-    summary = diagnoses.groupBy("patientId").agg(
-        F.count(F.lit(1)).alias("diagnoses"),
+    # Repeated visits fold before the distinct counts, which copy their input once each.
+    visits = diagnoses.groupBy("patientId", "doctorId", "diagnosis").agg(
+        F.count(F.lit(1)).alias("n"), F.min(day).alias("firstDay"), F.max(day).alias("lastDay")
+    )
+    summary = visits.groupBy("patientId").agg(
+        F.sum("n").alias("diagnoses"),
         F.count_distinct("doctorId").alias("doctors"),
         F.count_distinct("diagnosis").alias("distinctDiagnoses"),
-        F.min(day).alias("firstDay"),
-        F.max(day).alias("lastDay"),
+        F.min("firstDay").alias("firstDay"),
+        F.max("lastDay").alias("lastDay"),
     )
     registered = patients.select("patientId").distinct().withColumn("registered", F.lit(True))
     return summary.join(registered, "patientId", "left").select(
@@ -104,10 +112,11 @@ def diagnosis_year_over_year(diagnoses: DataFrame) -> DataFrame:
     """Rows per (year, month, diagnosis) beside the same month and diagnosis a year earlier."""
     cur = count_by_key(diagnoses, ["diagYear", "diagMonth", "diagnosis"], "diagnoses")
     prev = cur.select(
-        (F.col("diagYear") + 1).alias("diagYear"), "diagMonth", "diagnosis",
+        (F.col("diagYear").cast("long") + 1).alias("nextYear"), "diagMonth", "diagnosis",
         F.col("diagnoses").alias("prevYear"),
     )
-    return cur.join(prev, ["diagYear", "diagMonth", "diagnosis"], "left").select(
+    keyed = cur.withColumn("nextYear", F.col("diagYear").cast("long"))
+    return keyed.join(prev, ["nextYear", "diagMonth", "diagnosis"], "left").select(
         "diagYear", "diagMonth", "diagnosis", "diagnoses",
         F.coalesce("prevYear", F.lit(0)).cast("bigint").alias("prevYear"),
     )

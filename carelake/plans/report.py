@@ -18,6 +18,7 @@ from carelake.operators.grouping import count_by_key, global_argmax
 from carelake.operators.joins import joined_pair_counts
 from carelake.operators.tables import sql_over_views
 from carelake.plans import voting
+from carelake.plans.analyses import count_meds
 from carelake.sources.feeds import publish
 
 # The integer-path questions as SQL over the published views; ``:year`` is a
@@ -27,11 +28,6 @@ BUSIEST_DATE_SQL = (
     "SELECT date, COUNT(*) AS diagnosisCount FROM diagnoses WHERE diagYear = :year "
     "GROUP BY date ORDER BY diagnosisCount DESC, date LIMIT 1"
 )
-COUNT_MEDS_VIEW_SQL = (
-    "SELECT d.date, p.prescriptionId, COUNT(p.medicineId) AS medCount "
-    "FROM diagnoses d JOIN prescriptions p ON d.prescriptionId = p.prescriptionId "
-    "WHERE d.diagYear = :year GROUP BY d.date, p.prescriptionId"
-)
 LARGEST_PRESCRIPTION_SQL = (
     "SELECT date, medCount FROM countMeds ORDER BY medCount DESC, date, prescriptionId LIMIT 1"
 )
@@ -85,7 +81,7 @@ def answer_report(
     publish(patients, "patients")
     publish(prescriptions, "prescriptions")
     publish(diagnoses, "diagnoses")
-    publish(sql_over_views(spark, COUNT_MEDS_VIEW_SQL, {"year": int(year)}), "countMeds")
+    publish(count_meds(diagnoses, prescriptions, year), "countMeds")
     q21 = sql_over_views(spark, COHORT_SQL, {"year": int(birth_year)})
     q22 = sql_over_views(spark, BUSIEST_DATE_SQL, {"year": int(year)})
     q23 = sql_over_views(spark, LARGEST_PRESCRIPTION_SQL)

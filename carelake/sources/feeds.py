@@ -8,6 +8,8 @@ stored as Parquet, so column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +95,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_new(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's result to a new folder and return the table read back.
+
+    The folder is under the cluster's shared folder, or under the session's
+    warehouse when none is set.  A row that fails its checks fails the write,
+    which then commits nothing.
+    """
+    from carelake.session import scratch_path
+
+    spark = df.sparkSession
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = scratch_path(spark, f"tables/{name}") or f"{warehouse}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Register a DataFrame under a name for SQL and return it unchanged."""
     df.createOrReplaceTempView(name)

@@ -177,12 +177,11 @@ def start_busiest_date(
     )
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        previous = snapshots.read(updates.sparkSession, upto=batch_id - 1)
+        previous = snapshots.read_last(updates.sparkSession, upto=batch_id - 1)
         candidates = updates.withColumn("fresh", F.lit(1))
         if previous is not None:
-            last = previous.where(F.col("batch_id") == previous.agg(F.max("batch_id")).first()[0])
             candidates = candidates.unionByName(
-                last.select("date", "diagnosisCount", F.lit(0).alias("fresh"))
+                previous.select("date", "diagnosisCount", F.lit(0).alias("fresh"))
             )
         # Per date keep the fresh total when the batch updated it.
         current = latest_per_key(candidates.withColumnRenamed("fresh", "batch_id"), ["date"])
@@ -192,11 +191,8 @@ def start_busiest_date(
 
 
 def read_busiest_date(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    log = BatchLog(f"{out_dir}/busiest_date").read(spark)
-    if log is None:
-        return None
-    last = log.agg(F.max("batch_id")).first()[0]
-    return log.where(F.col("batch_id") == last).select("date", "diagnosisCount")
+    last = BatchLog(f"{out_dir}/busiest_date").read_last(spark)
+    return None if last is None else last.select("date", "diagnosisCount")
 
 
 def start_epidemic_months(

@@ -19,16 +19,22 @@ def test_salted_join_equals_plain_join_on_hot_keys(spark):
     right = spark.createDataFrame(
         [(0, "r1"), (0, "r2"), (0, "r2"), (5, "s"), (7, "t"), (8, "u")], "k int, rv string"
     )
-    for how in ("inner", "left"):
-        salted = skew_aware_join(left, right, "k", how=how, rows_per_task=50, max_hot_keys=10)
-        plain = left.join(right, "k", how)
-        assert _rows(salted) == _rows(plain)
-    assert sorted((r.k, r._pieces) for r in hot_keys(left, "k", 50, 10).collect()) == [(0, 10), (7, 2)]
+    salted = skew_aware_join(left, right, "k", rows_per_task=50)
+    assert _rows(salted) == _rows(left.join(right, "k"))
+    assert _rows(hot_keys(left, right, "k", 50)) == [(0, 30, True), (7, 2, True)]
 
 
-def test_hot_key_list_is_capped(spark):
-    left = spark.createDataFrame([(k, i) for k in range(20) for i in range(5)], "k int, v int")
-    assert hot_keys(left, "k", 3, 4).count() == 4
+def test_key_hot_on_the_right_only_is_split_and_a_lonely_one_dropped(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")] + [(0, f"x{i}") for i in range(90)], "k int, lv string")
+    right = spark.createDataFrame([(1, f"r{i}") for i in range(80)] + [(2, "s")], "k int, rv string")
+    assert _rows(hot_keys(left, right, "k", 40)) == [(0, 0, True), (1, 4, False)]
+    assert _rows(skew_aware_join(left, right, "k", rows_per_task=40)) == _rows(left.join(right, "k"))
+
+
+def test_every_hot_key_is_split(spark):
+    left = spark.createDataFrame([(k, i) for k in range(1200) for i in range(3)], "k int, v int")
+    right = spark.createDataFrame([(k,) for k in range(1200)], "k int")
+    assert hot_keys(left, right, "k", 2).count() == 1200
 
 
 def test_pair_counts_equal_counting_the_join(spark):

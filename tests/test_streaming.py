@@ -166,7 +166,22 @@ def test_batch_log_snapshots_give_the_same_merged_view(spark):
     assert {r.k: r.n for r in log.read_latest(spark, ["k"]).collect()} == want
     assert {r.k: r.n for r in latest_per_key(log.read(spark), ["k"]).collect()} == want
     assert {r.k: r.n for r in log.read_latest(spark, ["k"], upto=2).collect()} == {"a": 2, "b": 1, "c": 5}
-    assert log.latest_snapshot(spark, 2) == 1
+    assert {r.k: r.n for r in log.read_last(spark, upto=3).collect()} == {"b": 3, "d": 1}
+
+
+def test_an_attempt_cut_short_is_never_read(spark):
+    """A crash may leave some files of an attempt; its replay counts, and each row once."""
+    from carelake.streaming.tables import BatchLog
+
+    root = tempfile.mkdtemp(prefix="log-")
+    log = BatchLog(f"{root}/rows")
+    assert log.read(spark) is None
+    rows = spark.range(10)
+    rows.where("id < 3").write.parquet(f"{root}/rows/batch_id=0/attempt=t0")
+    assert log.read(spark) is None
+    log.write(rows, 0)
+    log.write(rows, 0)
+    assert sorted(r.id for r in log.read(spark).collect()) == list(range(10))
 
 
 def test_epidemic_changes_follow_the_batches(spark):
