@@ -164,6 +164,9 @@ class Codec:
         return ids
 
     def _chunk(self, chunk: str) -> bytes:
+        # Most chunks are a space and letters: a single pre-token.
+        if chunk[:1] == " " and chunk[1:].isalpha():
+            return self._pre_tokens[chunk]
         return b"".join(map(self._pre_tokens.__getitem__, self._split(chunk)))
 
     def encode(self, text: str) -> bytes:
