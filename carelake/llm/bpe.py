@@ -47,7 +47,7 @@ class Memo(dict):
     used again moves to the new one.  It holds at most twice ``size`` entries.
     """
 
-    def __init__(self, make: Callable, size: int = 250_000):
+    def __init__(self, make: Callable, size: int = 180_000):
         self.make, self.size, self.old = make, size, {}
 
     def __missing__(self, key):
