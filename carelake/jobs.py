@@ -22,6 +22,7 @@ from carelake.plans import (
     networks,
     profiles,
     quality,
+    regions,
     report,
     series,
     voting,
@@ -170,6 +171,11 @@ def epidemic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return voting.epidemic_runs(epidemic_months(spark, data_dir))
 
 
+def region_epidemic_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Epidemic months of each region of the folder's site register."""
+    return regions.region_epidemic_months(_voting_input(spark, data_dir), read_feed(spark, data_dir, "sites"))
+
+
 # --- profiles ---------------------------------------------------------------
 
 def month_top_diagnosis_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
