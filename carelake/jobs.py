@@ -10,6 +10,8 @@ failing write commits nothing.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.lines import present_field
@@ -18,8 +20,11 @@ from carelake.operators.joins import hot_keys
 from carelake.plans import (
     analyses,
     estimates,
+    forecast,
+    histories,
     mining,
     networks,
+    pathways,
     profiles,
     quality,
     regions,
@@ -176,6 +181,11 @@ def region_epidemic_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.region_epidemic_months(_voting_input(spark, data_dir), read_feed(spark, data_dir, "sites"))
 
 
+def region_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly load on doctors by region and clinic type of the folder's site register."""
+    return regions.region_workload(diagnoses(spark, data_dir), read_feed(spark, data_dir, "sites"))
+
+
 # --- profiles ---------------------------------------------------------------
 
 def month_top_diagnosis_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +311,59 @@ def diagnosis_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.diagnosis_text_variants(diagnoses(spark, data_dir))
 
 
+# --- consolidated tables ----------------------------------------------------
+
+def record_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one diagnosis history from all five feeds, and their faulty lines to a quarantine table."""
+    names = (DIAGNOSIS_FEED, LEGACY_DIAGNOSIS_FEED, PRESCRIPTION_FEED, LEGACY_PRESCRIPTION_FEED, PATIENT_FEED)
+    feeds = {name: histories.first_deliveries(read_feed(spark, data_dir, name)) for name in names}
+    write_new(histories.quarantined(feeds), "quarantine/all_feeds")
+    return write_new(histories.record_warehouse(feeds), "diagnosis_history")
+
+
+def patient_history(spark: SparkSession, data_dir: str, known: str | None = None) -> DataFrame:
+    """Merge the patient lines into a new version of the patient history table and return it.
+
+    ``known`` is the folder of patient deliveries that an earlier merge wrote; this
+    one writes its own, for the next.  A line that is already there is not added again.
+    """
+    rows = patients(spark, data_dir, keep_arrival=True)
+    if known:
+        rows = spark.read.parquet(known).unionByName(rows)
+    deliveries = write_new(rows.dropDuplicates(["file_name", "line_no"]), "patient_deliveries")
+    return write_new(histories.patient_history(deliveries), "patient_history")
+
+
+def research_export(spark: SparkSession, data_dir: str, k: int = 5, secret: str | None = None) -> DataFrame:
+    """Write pseudonymous diagnosis histories in which at least ``k`` patients share every combination of values.
+
+    Give the same ``secret`` to keep patients' keys alike across exports; by
+    default a new one is drawn and forgotten.
+    """
+    current = quality.patient_upsert(patients(spark, data_dir, keep_arrival=True))
+    rows = histories.pseudonymous(diagnoses(spark, data_dir), current, secret or secrets.token_hex(32))
+    return write_new(histories.research_export(materialize(rows, "pseudonymous"), k), "research_export")
+
+
+# --- patients over time -----------------------------------------------------
+
+def polypharmacy_patients(spark: SparkSession, data_dir: str, days: int = 90, min_medicines: int = 5) -> DataFrame:
+    return pathways.polypharmacy_patients(
+        diagnoses(spark, data_dir), prescriptions(spark, data_dir), days, min_medicines
+    )
+
+
+def treatment_return_rates(spark: SparkSession, data_dir: str, days: int = 30, min_treatments: int = 20) -> DataFrame:
+    return pathways.treatment_return_rates(
+        diagnoses(spark, data_dir), prescriptions(spark, data_dir), days, min_treatments
+    )
+
+
+def diagnosis_sequences(spark: SparkSession, data_dir: str, days: int = 365, min_patients: int = 20) -> DataFrame:
+    first_days = materialize(pathways.onsets(diagnoses(spark, data_dir)), "onsets")
+    return pathways.diagnosis_sequences(first_days, days, min_patients)
+
+
 # --- the batch report -------------------------------------------------------
 
 def answer_report(
@@ -356,6 +419,10 @@ def diagnosis_share_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.diagnosis_share_anomalies(diagnoses(spark, data_dir))
 
 
+def diagnosis_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    return forecast.diagnosis_forecast(diagnoses(spark, data_dir), year)
+
+
 def doctor_activity_sessions(spark: SparkSession, data_dir: str, gap_days: int = 30) -> DataFrame:
     return series.doctor_activity_sessions(diagnoses(spark, data_dir), gap_days)
 
