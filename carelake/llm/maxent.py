@@ -37,6 +37,9 @@ PAIRS = 4096
 #: Added to every count, so that unseen words have a chance.
 SMOOTHING = 0.1
 ROUNDS = 24
+# Context counts have a row for each class, however large the corpus; so many
+# tasks sum their gradient, and each sends 2 MB to the driver.
+GRADIENT_TASKS = 8
 
 _END = b" "  # no word holds a space
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -190,6 +193,7 @@ def train(counts: DataFrame, rounds: int = ROUNDS) -> Weights:
 
         return run
 
+    counts = counts.coalesce(GRADIENT_TASKS)
     for t in range(1, rounds + 1):
         parts = counts.mapInArrow(gradient(Weights(*(x.astype(np.float32) for x in w))), "g binary, tokens long").collect()
         tokens = sum(p.tokens for p in parts)
