@@ -1,12 +1,14 @@
 """Quality rules: plain counts, and a perplexity band for each language.
 
 A modified Kneser-Ney model over byte trigrams is counted by Spark over every
-document.  A trigram of bytes is its own 24-bit hash, so the model holds at most
+distinct text.  A trigram of bytes is its own 24-bit hash, so the model holds at most
 2^24 entries however large the corpus is; it is kept as arrays sorted by that
 hash and sent to the executors.  Documents far above the usual perplexity of
 their language (noise, other scripts, tables) or far below it (repetition) are
 rejected.  The band is centred at the median of the language and as wide as its
 quartiles suggest, with an allowance for short texts, whose mean varies more.
+Copies of a text count once in the model and in the bands, so that a text which
+fills most of a language does not pass for the language itself.
 
 Null and empty texts have no words and fail the plain rules.  Documents without
 a language share a band.
@@ -131,8 +133,9 @@ class KneserNey:
 
 
 def fit_model(docs: DataFrame, text_col: str = "text") -> Broadcast:
-    """Count all texts and send the model, of at most 2^24 entries, to the executors."""
-    table = count_trigrams(docs, text_col).toArrow()
+    """Count all distinct texts and send the model, of at most 2^24 entries, to the executors."""
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("_hash")).dropDuplicates(["_hash"])
+    table = count_trigrams(texts, "text").toArrow()
     model = KneserNey(table["gram"].to_numpy(), table["n"].to_numpy())
     return docs.sparkSession.sparkContext.broadcast(model)
 
@@ -153,7 +156,7 @@ def measure(text: str | Column, model: Broadcast) -> Column:
 
 
 def surprise_bands(docs: DataFrame, model: Broadcast, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Median and spread of the surprise of each language's documents."""
+    """Median and spread of the surprise of each language's distinct texts."""
 
     @F.arrow_udf("double")
     def surprise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -161,8 +164,9 @@ def surprise_bands(docs: DataFrame, model: Broadcast, text_col: str = "text", la
             yield pa.array([model.value.surprise(t) for t in utf8(batch)], pa.float64())
 
     scored = docs.where(F.length(text_col) > 0).select(
-        F.coalesce(F.col(lang_col), F.lit("")).alias("_lang"), surprise.asNondeterministic()(text_col).alias("s")
-    )
+        F.coalesce(F.col(lang_col), F.lit("")).alias("_lang"), F.xxhash64(text_col).alias("_hash"),
+        surprise.asNondeterministic()(text_col).alias("s"),
+    ).dropDuplicates(["_lang", "_hash"])
     quartiles = scored.groupBy("_lang").agg(F.percentile_approx("s", [0.25, 0.5, 0.75]).alias("q"))
     return quartiles.select(
         "_lang", F.col("q")[1].alias("_middle"), ((F.col("q")[2] - F.col("q")[0]) / 1.349).alias("_spread")
