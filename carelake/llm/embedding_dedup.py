@@ -5,8 +5,11 @@ hierarchical small-world graph; every vector of the label then searches every
 shard.  A search walks greedily to the nearest vectors with a beam of candidates,
 then follows links for as long as vectors are near enough, so a large group is found
 whole.  Before a shard answers, searches are audited against a full comparison for a
-sample of its vectors, and the beam is doubled until the recall suffices.  Every link
-is verified by its cosine in double precision.
+sample of its vectors, and the beam is doubled until the recall suffices.  Each audited
+vector counts the same however many links it has, and those outside the largest group
+are judged on their own.  If no beam suffices that costs less than comparing everything,
+the shard compares its vectors with all queries.  Every link is verified by its cosine
+in double precision.
 
 Equal vectors of a label are searched once and counted as often as they occur.
 Vectors that are null, empty or zero, hold a null or non-finite component, or have
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,10 @@ SHARDS = 4
 SHARD_ROWS = 100_000
 MIN_RECALL = 0.99
 AUDITED = 128
+# Vectors of a shard that are compared in the time a search takes for one place of its beam.
+BEAM_COST = 16
+# Queries that are compared with a whole shard at once.
+BLOCK = 64
 
 
 class SmallWorld:
@@ -137,18 +145,45 @@ class Shard:
         self.place = {v: i for i, v in enumerate(ids.tolist())}
         self.graph = SmallWorld(self.units)
         self.parent: dict[int, int] = {}
+        self.exact = False
         self._audit()
 
+    def _samples(self) -> list[list[tuple[int, np.ndarray]]]:
+        """Vectors with their true links to others: some of all, and some outside the largest group."""
+        order = np.random.default_rng(0).permutation(len(self.ids))
+        everywhere: list[tuple[int, np.ndarray]] = []
+        outside: list[tuple[int, np.ndarray]] = []
+        hub = None
+        # Most vectors may have no links, so more than one block can be needed.
+        for start in range(0, min(len(order), 16 * AUDITED), AUDITED):
+            block = order[start:start + AUDITED]
+            true = self.units[block] @ self.units.T >= self.min_cosine
+            true[np.arange(len(block)), block] = False
+            if hub is None:
+                largest = true.sum(axis=1).argmax()
+                hub = true[largest].copy()
+                hub[block[largest]] = True
+            linked = true.any(axis=1)
+            apart = linked & ~hub[block] & ~(true & hub).any(axis=1)
+            for rows, sample in ((linked, everywhere), (apart, outside)):
+                sample += [(int(block[k]), np.flatnonzero(true[k])) for k in np.flatnonzero(rows)[:AUDITED - len(sample)]]
+            if len(outside) == AUDITED:
+                break
+        return [x for x in (everywhere, outside) if x]
+
     def _audit(self) -> None:
-        """Double the beam until searches for a sample of the vectors find enough of their links."""
-        sample = np.random.default_rng(0).permutation(len(self.ids))[:AUDITED]
-        true = self.units[sample] @ self.units.T >= self.min_cosine
-        while self.graph.beam < len(self.ids):
-            hits = sum(int(true[k, self.search(self.units[i], None)].sum()) for k, i in enumerate(sample))
-            if hits >= MIN_RECALL * true.sum():
+        """Double the beam until searches for each sample find enough of their links, or compare everything."""
+        samples = self._samples()
+        while not all(self._recall(x) >= MIN_RECALL for x in samples):
+            if self.graph.beam * BEAM_COST >= len(self.ids):
+                self.exact = True
                 break
             self.graph.beam *= 2
 
+    def _recall(self, sample: list[tuple[int, np.ndarray]]) -> float:
+        """Mean share of its links that the search for a vector finds."""
+        return float(np.mean([np.isin(true, self.search(self.units[i], None)).mean() for i, true in sample]))
+
     def search(self, unit: np.ndarray, start: int | None) -> np.ndarray:
         found = self.graph.within(unit, self.min_cosine - 1e-5, start)
         return found[self.units[found] @ unit >= self.min_cosine]
@@ -158,15 +193,25 @@ class Shard:
             self.parent[i] = i = self.parent.get(up, up)
         return i
 
-    def answer(self, query: int, vector: np.ndarray) -> list[tuple[int, int, int | None]]:
+    def _found(self, queries: list[int], units: np.ndarray) -> Iterator[np.ndarray]:
+        """The linked vectors of each query."""
+        if not self.exact:
+            yield from (self.search(u, self.place.get(q)) for q, u in zip(queries, units))
+            return
+        for i in range(0, len(units), BLOCK):
+            yield from map(np.flatnonzero, units[i:i + BLOCK] @ self.units.T >= self.min_cosine)
+
+    def answer(self, queries: list[int], vectors: np.ndarray) -> list[tuple[int, int, int | None]]:
         """(vector, linked vectors, another one): a count, and the links that join separate groups."""
-        found = self.search(vector / np.linalg.norm(vector), self.place.get(query))
-        rows: list[tuple[int, int, int | None]] = [(query, int(self.copies[found].sum()), None)]
-        for other in self.ids[found].tolist():
-            a, b = self._root(query), self._root(other)
-            if a != b:
-                self.parent[max(a, b)] = min(a, b)
-                rows.append((query, 0, other))
+        rows: list[tuple[int, int, int | None]] = []
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        for query, found in zip(queries, self._found(queries, units)):
+            rows.append((query, int(self.copies[found].sum()), None))
+            for other in self.ids[found].tolist():
+                a, b = self._root(query), self._root(other)
+                if a != b:
+                    self.parent[max(a, b)] = min(a, b)
+                    rows.append((query, 0, other))
         return rows
 
 
@@ -176,17 +221,18 @@ def _searches(min_cosine: float):
         current, members, shard = None, [], None
         for batch in batches:
             rows = []
-            for key, query, vec_id, copies, vector in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            table = zip(*(c.to_pylist() for c in batch.columns), strict=True)
+            for (key, query), part in groupby(table, lambda row: row[:2]):
                 if key != current:
                     current, members, shard = key, [], None
+                ids, counts, vectors = zip(*(row[2:] for row in part))
                 if not query:
-                    members.append((vec_id, copies, vector))
+                    members.append((np.array(ids), np.array(counts), np.array(vectors, float)))
                     continue
                 if shard is None:
-                    ids, counts, vectors = zip(*members)
-                    shard = Shard(np.array(ids), np.array(counts), np.array(vectors, float), min_cosine)
+                    shard = Shard(*map(np.concatenate, zip(*members)), min_cosine)
                     members = []
-                rows += shard.answer(vec_id, np.array(vector, float))
+                rows += shard.answer(list(ids), np.array(vectors, float))
             a, found, b = zip(*rows) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(a, pa.int64()), pa.array(found, pa.int64()), pa.array(b, pa.int64())], names=["a", "found", "b"]

@@ -94,3 +94,34 @@ def test_embedding_links_equal_full_comparison(spark):
     assert [got[i].component_id for i in range(len(table))] == [groups[i] for i in range(len(table))]
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _, _ in odd)
     assert embedding_dedup.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_small_groups_beside_a_large_one_keep_their_links():
+    """Pairs of near copies around one large group; searches from elsewhere must find both ends."""
+    rng = np.random.default_rng(8)
+    centre = rng.normal(size=16)
+    large = centre + rng.normal(size=(1500, 16)) * 0.03
+    pairs = np.repeat(centre + rng.normal(size=(750, 16)) * 0.5, 2, axis=0) + rng.normal(size=(1500, 16)) * 0.03
+    vectors = np.concatenate([large, pairs])[rng.permutation(3000)]
+    shard = embedding_dedup.Shard(np.arange(3000), np.ones(3000, int), vectors, 0.98)
+    true = shard.units @ shard.units.T >= 0.98
+    few = np.flatnonzero((true.sum(axis=1) > 1) & (true.sum(axis=1) < 20))
+    # Ids that the shard does not hold, as for vectors of other shards.
+    counts = [n for _, n, other in shard.answer((few + 10_000).tolist(), vectors[few]) if other is None]
+    assert sum(counts) >= 0.99 * true[few].sum()
+
+
+def test_a_search_that_fails_is_replaced_by_a_full_comparison(monkeypatch):
+    rng = np.random.default_rng(9)
+    vectors = np.repeat(rng.normal(size=(150, 16)), 2, axis=0) + rng.normal(size=(300, 16)) * 0.01
+    vectors[:200] = vectors[0] + rng.normal(size=(200, 16)) * 0.01
+    within = embedding_dedup.SmallWorld.within
+
+    def only_large_group(self, q, least, start=None):
+        found = within(self, q, least, start)
+        return found if len(found) > 100 else found[:0]
+
+    monkeypatch.setattr(embedding_dedup.SmallWorld, "within", only_large_group)
+    shard = embedding_dedup.Shard(np.arange(300), np.ones(300, int), vectors, 0.98)
+    counts = [n for _, n, other in shard.answer(list(range(300)), vectors) if other is None]
+    assert counts == (shard.units @ shard.units.T >= 0.98).sum(axis=1).tolist()
