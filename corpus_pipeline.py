@@ -36,14 +36,15 @@ def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
-    An id that occurs twice stays once.  Documents without an id are not compared and stay.
+    Rows are told apart by a key of their own, so those that share an id or have none are
+    compared like all others.
     """
-    named = docs.where("doc_id IS NOT NULL")
-    first = simhash.near_duplicates(named).where("doc_id = component_id").select("doc_id")
-    return (
-        named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-        .unionByName(docs.where("doc_id IS NULL"))
-    )
+    # Stored, as the keys would differ if they were generated again.
+    keyed = store(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    found = simhash.near_duplicates(keyed.select(rank.alias("rank"), "text"), id_col="rank")
+    first = found.where("doc_id._row = component_id._row").select("doc_id._row")
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from carelake.llm import embedding_dedup, simhash
 from carelake.llm.components import connected_components
 
@@ -125,3 +126,11 @@ def test_a_search_that_fails_is_replaced_by_a_full_comparison(monkeypatch):
     shard = embedding_dedup.Shard(np.arange(300), np.ones(300, int), vectors, 0.98)
     counts = [n for _, n, other in shard.answer(list(range(300)), vectors) if other is None]
     assert counts == (shard.units @ shard.units.T >= 0.98).sum(axis=1).tolist()
+
+
+def test_rows_with_shared_or_missing_ids_are_compared(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(200)) for w in ("red", "green", "blue"))
+    rows = [(5, one), (5, two), (3, one), (None, two), (None, three), (None, three), (8, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_distinct(spark, df, "").collect()]
+    assert sorted(got, key=str) == sorted([(3, one), (5, two), (None, three), (8, None)], key=str)
