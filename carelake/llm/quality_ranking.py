@@ -5,7 +5,7 @@ of the difference of their scores.  Scores are linear in features of the text
 alone: shares of letters, digits and symbols, repetition, and length.  They are
 learned from pairs of a document marked good and one marked bad, by logistic loss
 on the difference of their features.  The score quantile that equals the share of
-bad documents is the threshold; it maps to a reported score of 0.3, and the
+bad documents, over all labelled ones, is the threshold; it maps to a reported score of 0.3, and the
 scores map to 0 to 1 in their order.
 
 Null and empty texts are scored like any other.  Without both kinds of labels
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import utf8
+from carelake.llm.frames import store, utf8
 from carelake.llm.profile import profile
 
 THRESHOLD = 0.3
@@ -85,11 +85,12 @@ def fit_ranking(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
     max_rows: int = FIT_ROWS,
 ) -> Ranking:
-    """Fit on labelled documents; of more than ``max_rows`` labels, those with the lowest hash of the id."""
-    chosen = (
-        labels.where(F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).alias("_label"))
-        .orderBy(F.xxhash64(id_col), "_label").limit(max_rows)
-    )
+    """Fit weights on labelled documents, and the threshold on all of them.
+
+    Of more than ``max_rows`` labels, the weights come from those with the lowest hash of the id.
+    """
+    marked = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).alias("_label"))
+    chosen = marked.orderBy(F.xxhash64(id_col), "_label").limit(max_rows)
 
     @F.arrow_udf("array<double>")
     def rows(column: pa.Array) -> pa.Array:
@@ -97,7 +98,28 @@ def fit_ranking(
 
     table = docs.join(F.broadcast(chosen), id_col).select(rows.asNondeterministic()(text_col), "_label").toArrow()
     x = np.array(table[0].to_pylist(), float)
-    return fit_pairs(x, table[1].to_numpy() == 1)
+    ranking = fit_pairs(x, table[1].to_numpy() == 1)
+    if not ranking.weights.any() or marked.count() <= max_rows:
+        return ranking
+
+    @F.arrow_udf("double")
+    def raw(column: pa.Array) -> pa.Array:
+        return pa.array([float(features(t) @ ranking.weights) for t in utf8(column)], pa.float64())
+
+    # Scored before the join, so that no text is shuffled.
+    scored = docs.select(id_col, raw.asNondeterministic()(text_col).alias("_raw")).join(marked, id_col)
+    return ranking._replace(threshold=label_quantile(store(scored.select("_raw", "_label"), "labelled-scores")))
+
+
+def label_quantile(scored: DataFrame) -> float:
+    """The quantile of ``_raw`` that equals the share of rows whose ``_label`` is not 1."""
+    n, good = scored.agg(F.count(F.lit(1)), F.count_if(F.col("_label") == 1)).first()
+    place = (n - 1) * (1 - good / n)
+    low = int(place)
+    # The middle of a row's share of the ranks names that row.
+    ranks = [(low + 0.5) / n, min(low + 1.5, n - 0.5) / n]
+    a, b = scored.agg(F.percentile_approx("_raw", ranks, 1_000_000)).first()[0]
+    return a + (b - a) * (place - low)
 
 
 def score(text: str | Column, ranking: Ranking) -> Column:
