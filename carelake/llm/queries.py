@@ -7,6 +7,7 @@ folder with the vocabulary files comes from the environment variable
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from carelake.llm import (
     bpe, embedding_dedup, html_text, maxent, packing, perplexity, quality_ranking, simhash, token_spans, toxicity,
+    vector_codes, whitening,
 )
-from carelake.llm.frames import held_out, read_table
+from carelake.llm.frames import held_out, read_table, store
+from carelake.llm.vectors import whole_numbers
 
 
 def ranks_path() -> str:
@@ -107,3 +110,22 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate component of every embedding."""
     return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in terms of the 32 principal components of them all, with unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return whitening.whiten(vectors.select("vec_id", whole_numbers("embedding", 64, 1_000_000).alias("x")), "vec_id", "x")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with its own error, that of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", whole_numbers("embedding", 256).alias("x"))
+    coded, books = vector_codes.compress(vectors, "vec_id", "x")
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    coded = store(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
