@@ -10,12 +10,12 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import (
-    bpe, embedding_dedup, html_text, maxent, packing, perplexity, quality_ranking, simhash, token_spans, toxicity,
-    vector_codes, whitening,
+    bpe, embedding_dedup, html_text, maxent, packing, perplexity, pii, pii_examples, quality_ranking, simhash,
+    token_spans, toxicity, vector_codes, whitening,
 )
 from carelake.llm.frames import held_out, read_table, store
 from carelake.llm.vectors import whole_numbers
@@ -129,3 +129,22 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
         "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document: what the patterns find (counts and digest), and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    tagger = pii.fit_tagger(pii_examples.labelled_examples(spark))
+    found = docs.select("doc_id", pii.find("text", tagger).alias("spans"))
+    patterns = F.filter("spans", lambda s: s["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(patterns, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *map(count, pii.KINDS), F.sha2(written(patterns).cast("binary"), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )
