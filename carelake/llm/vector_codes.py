@@ -51,12 +51,14 @@ def nearest(parts: np.ndarray, position: np.ndarray, books: np.ndarray) -> tuple
 
 
 def _parts(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    data = b"".join(batch["part"].to_pylist())
-    return np.frombuffer(data, "<i4").reshape(-1, width).astype(np.int64)
+    fixed = batch["part"].cast(pa.binary(4 * width))
+    data = np.frombuffer(fixed.buffers()[1], "<i4").reshape(-1, width)
+    return data[fixed.offset:fixed.offset + len(fixed)].astype(np.int64)
 
 
 def _binary(parts: np.ndarray) -> pa.Array:
-    return pa.array([p.tobytes() for p in parts.astype("<i4")], pa.binary())
+    data = pa.py_buffer(parts.astype("<i4").tobytes())
+    return pa.Array.from_buffers(pa.binary(4 * parts.shape[1]), len(parts), [None, data]).cast(pa.binary())
 
 
 def _deal(vectors: DataFrame, books: np.ndarray, length: int, salts: int) -> DataFrame:
