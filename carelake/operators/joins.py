@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.sources.feeds import materialize
+
+# A list of so many hot keys, about 20 MB, is sent to all tasks.  More would need a
+# join of at least as many times ``rows_per_task`` rows; they are matched by a shuffle.
+BROADCAST_KEYS = 1_000_000
+
 
 def joined_pair_counts(
     left: DataFrame,
@@ -60,10 +66,13 @@ def skew_aware_join(
     holding a third of the data no longer lands in one task.  Hot keys without a
     partner are dropped before the shuffle; other keys join as usual (piece 0).
     ``hot`` may pass ``hot_keys`` output counted from a cheaper projection of the
-    same inputs.
+    same inputs.  The list is written first and its rows are counted, so that it can
+    be sent to all tasks and no side is shuffled by the key alone, whatever sizes
+    Spark expects.
     """
-    if hot is None:
-        hot = hot_keys(left, right, on, rows_per_task)
+    hot = materialize(hot_keys(left, right, on, rows_per_task) if hot is None else hot, "hot-keys")
+    if hot.count() <= BROADCAST_KEYS:
+        hot = F.broadcast(hot)
 
     def pieces(df: DataFrame, split: Column) -> DataFrame:
         own = F.array(F.pmod(F.xxhash64(*df.columns), F.greatest("_pieces", F.lit(1))).cast("int"))

@@ -1,5 +1,7 @@
 """Join helpers against plain joins, with hot keys forced through the salting path."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import hot_keys, joined_pair_counts, skew_aware_join
@@ -37,6 +39,22 @@ def test_every_hot_key_is_split(spark):
     assert hot_keys(left, right, "k", 2).count() == 1200
 
 
+def test_hot_keys_are_split_before_any_shuffle(spark):
+    left = spark.createDataFrame([(i % 3, i) for i in range(300)], "k int, lv int")
+    right = spark.createDataFrame([(i % 5, i) for i in range(50)], "k int, rv int")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        joined = skew_aware_join(left, right, "k", rows_per_task=100)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert _rows(joined) == _rows(left.join(right, "k"))
+    finally:
+        spark.conf.set(setting, before)
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert shuffles and all("_piece" in s for s in shuffles)
+
+
 def test_pair_counts_equal_counting_the_join(spark):
     left = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "c")], "k int, g string")
     right = spark.createDataFrame([(1, 10), (1, 11), (2, 12), (4, 13)], "k int, h int")
