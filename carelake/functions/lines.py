@@ -19,6 +19,9 @@ DIGITS_PATTERN = r"\A[0-9]+\z"
 # A zero-padded ISO calendar date as text: YYYY-MM-DD.
 PADDED_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# Leading/trailing white space in the Unicode sense (Java's \s with UNICODE_CHARACTER_CLASS).
+EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -91,3 +94,8 @@ def calendar_date(year: Column | str, month: Column | str, day: Column | str) ->
     in_range = y.between(1, 9999) & m.between(1, 12) & (d >= 1)
     month_length = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
     return F.when(in_range, F.when(d <= month_length, F.make_date(y, m, d)))
+
+
+def folded_text(text: Column | str) -> Column:
+    """The text without outer white space, in lower case, so that forms differing only by those are equal."""
+    return F.lower(F.regexp_replace(_col(text), EDGE_SPACE_PATTERN, ""))

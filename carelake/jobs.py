@@ -22,6 +22,7 @@ from carelake.plans import (
     estimates,
     forecast,
     histories,
+    matching,
     mining,
     networks,
     pathways,
@@ -299,6 +300,11 @@ def patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_new(quality.patient_upsert(patients(spark, data_dir, keep_arrival=True)), "current_patients")
 
 
+def patient_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of patient ids that probably belong to one person."""
+    return matching.patient_matches(quality.patient_upsert(patients(spark, data_dir, keep_arrival=True)))
+
+
 def repeated_diagnosis_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_diagnosis_lines(read_feed(spark, data_dir, DIAGNOSIS_FEED))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.lines import PADDED_DATE_PATTERN, calendar_date, date_part, strict_int
+from carelake.functions.lines import PADDED_DATE_PATTERN, calendar_date, date_part, folded_text, strict_int
 from carelake.operators import ingest
 from carelake.plans.sql_parts import (
     DIAGNOSES_CTE,
@@ -15,9 +15,6 @@ from carelake.plans.sql_parts import (
     with_ctes,
 )
 
-# Leading/trailing white space in the Unicode sense (Java's \s with UNICODE_CHARACTER_CLASS).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-
 
 def diagnosis_line_faults(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Diagnosis lines (current feed and legacy export) the load would fail on, with the first problem."""
@@ -148,7 +145,7 @@ def nonstandard_dates(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
 def diagnosis_text_variants(diagnoses: DataFrame) -> DataFrame:
     """Written diagnosis texts that share a trimmed, lower-cased form with another written text."""
     written = diagnoses.groupBy("diagnosis").agg(F.count(F.lit(1)).alias("rows"))
-    written = written.withColumn("normalized", F.lower(F.regexp_replace("diagnosis", _EDGE_SPACE, "")))
+    written = written.withColumn("normalized", folded_text("diagnosis"))
     shared = written.groupBy("normalized").agg(F.count(F.lit(1)).alias("_forms")).where(
         F.col("_forms") >= 2
     )
