@@ -31,6 +31,7 @@ from carelake.plans import (
     regions,
     report,
     series,
+    spellings,
     voting,
 )
 from carelake.sources.feeds import (
@@ -317,6 +318,11 @@ def diagnosis_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.diagnosis_text_variants(diagnoses(spark, data_dir))
 
 
+def diagnosis_spellings(spark: SparkSession, data_dir: str, ratio: float = 10) -> DataFrame:
+    """Every written diagnosis text with its standard spelling."""
+    return spellings.diagnosis_spellings(diagnoses(spark, data_dir), ratio)
+
+
 # --- consolidated tables ----------------------------------------------------
 
 def record_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,6 +346,13 @@ def patient_history(spark: SparkSession, data_dir: str, known: str | None = None
     return write_new(histories.patient_history(deliveries), "patient_history")
 
 
+def diagnosis_with_record_then(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every diagnosis with the patient record that applied on its day."""
+    deliveries = patients(spark, data_dir, keep_arrival=True).dropDuplicates(["file_name", "line_no"])
+    joined = histories.diagnosis_with_record_then(diagnoses(spark, data_dir), histories.patient_history(deliveries))
+    return write_new(joined, "diagnoses_with_records")
+
+
 def research_export(spark: SparkSession, data_dir: str, k: int = 5, secret: str | None = None) -> DataFrame:
     """Write pseudonymous diagnosis histories in which at least ``k`` patients share every combination of values.
 
@@ -370,6 +383,10 @@ def diagnosis_sequences(spark: SparkSession, data_dir: str, days: int = 365, min
     return pathways.diagnosis_sequences(first_days, days, min_patients)
 
 
+def return_time_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pathways.return_time_curves(diagnoses(spark, data_dir))
+
+
 # --- the batch report -------------------------------------------------------
 
 def answer_report(

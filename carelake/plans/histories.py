@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions.lines import calendar_date
 from carelake.operators import ingest
 from carelake.plans.quality import patient_upsert
+from carelake.plans.sql_parts import DIAGNOSES_CTE, PATIENTS_CTE, REAL_DAY_SQL, with_ctes
 
 OTHER = "other"
 
@@ -111,6 +112,54 @@ def patient_history(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def utc_date(time: str | Column) -> Column:
+    """The calendar date of a time in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
+def diagnosis_with_record_then(diagnoses: DataFrame, history: DataFrame) -> DataFrame:
+    """Every diagnosis with the version of the patient's record that applied on its day.
+
+    That is the latest version that had arrived by the end of the day, in UTC.  It is
+    looked up once for each patient and day, so a patient with very many diagnoses or
+    versions has no more rows to go through in order than there are days.  Then the
+    diagnoses meet their day's record.  Without a real date, or before the patient's
+    first record, the record's columns are null.
+    """
+    record = F.struct("version", *_RECORD)
+    # Records without an arrival time were there before all others.
+    since = F.coalesce(utc_date("validFrom"), F.lit("0001-01-01").cast("date"))
+    rows = diagnoses.select(
+        "file_name", "line_no", "patientId", calendar_date("diagYear", "diagMonth", "diagDay").alias("day"), "diagnosis"
+    )
+    asked = rows.where("day IS NOT NULL").select("patientId", "day").distinct()
+    events = history.select("patientId", since.alias("day"), record.alias("record")).unionByName(
+        asked.withColumn("asked", F.lit(True)), allowMissingColumns=True
+    ).groupBy("patientId", "day").agg(F.max("record").alias("record"), F.max("asked").alias("asked"))
+    so_far = Window.partitionBy("patientId").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    then = events.withColumn("record", F.last("record", ignorenulls=True).over(so_far)).where("asked").drop("asked")
+    return rows.join(then, ["patientId", "day"], "left").select(
+        "file_name", "line_no", "patientId", "day", "diagnosis", "record.version", *[f"record.{c}" for c in _RECORD]
+    )
+
+
+DIAGNOSIS_WITH_RECORD_THEN_SQL = with_ctes(DIAGNOSES_CTE, PATIENTS_CTE) + f"""
+, p AS (
+  SELECT *, row_number() OVER w AS place,
+         (patientName, address, dateOfBirth) IS DISTINCT FROM lag((patientName, address, dateOfBirth)) OVER w AS changed
+  FROM patients WINDOW w AS (PARTITION BY patientId ORDER BY arrived_at NULLS FIRST, file_name, line_no)),
+h AS (
+  SELECT patientId, patientName, address, dateOfBirth, CAST(timezone('UTC', arrived_at) AS DATE) AS since,
+         row_number() OVER (PARTITION BY patientId ORDER BY place) AS version
+  FROM p WHERE changed),
+d AS (SELECT file_name, line_no, patientId, {REAL_DAY_SQL} AS day, diagnosis FROM diagnoses),
+m AS (
+  SELECT d.file_name, d.line_no, max_by(h, version) AS h FROM d JOIN h ON h.patientId = d.patientId
+  WHERE d.day IS NOT NULL AND (since IS NULL OR since <= d.day) GROUP BY ALL)
+SELECT d.*, h.version, h.patientName, h.address, h.dateOfBirth FROM d LEFT JOIN m USING (file_name, line_no)
+"""
+
+
 # --- research export ------------------------------------------------------------
 
 def pseudonymous(diagnoses: DataFrame, current_patients: DataFrame, secret: str) -> DataFrame:

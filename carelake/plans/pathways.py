@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.lines import calendar_date
 from carelake.operators.joins import hot_keys, skew_aware_join
+from carelake.plans.sql_parts import DIAGNOSES_CTE, REAL_DAY_SQL, with_ctes
 
 ROWS_PER_TASK = 2_000_000
 
@@ -127,3 +128,44 @@ def diagnosis_sequences(first_days: DataFrame, days: int = 365, min_patients: in
     return found.join(n_earlier, "earlier").join(n_later, "later").select(
         "earlier", "later", "patients", "opposite", lift.alias("lift")
     )
+
+
+def return_time_curves(diagnoses: DataFrame) -> DataFrame:
+    """Share of patients back within so many days of first having a diagnosis (Kaplan-Meier estimate).
+
+    A patient returns on the next day with a row of any diagnosis.  Those who have
+    not returned by the last day of the feed are still waiting; they count as at risk
+    for the days they were followed.  Patients are counted by diagnosis and days before
+    the running sums, so these go over at most as many rows as there are days.
+    """
+    visits = dated(diagnoses, "patientId", "diagnosis")
+    last = diagnoses.agg(F.max(F.unix_date(calendar_date("diagYear", "diagMonth", "diagDay")))).first()[0]
+    following = visits.select("patientId", "day").distinct().withColumn(
+        "next", F.lead("day").over(Window.partitionBy("patientId").orderBy("day"))
+    )
+    starts = visits.groupBy("patientId", "diagnosis").agg(F.min("day").alias("day")).join(following, ["patientId", "day"])
+    days = F.coalesce("next", F.lit(last).cast("int")) - F.col("day")
+    counts = starts.groupBy("diagnosis", days.alias("days")).agg(
+        F.count(F.lit(1)).alias("patients"), F.count("next").alias("returned")
+    )
+    later = Window.partitionBy("diagnosis").orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("diagnosis").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    curve = counts.withColumn("atRisk", F.sum("patients").over(later)).where("returned > 0")
+    still_away = F.product(1 - F.col("returned") / F.col("atRisk")).over(so_far)
+    return curve.select("diagnosis", "days", "atRisk", "returned", (1 - still_away).alias("share"))
+
+
+RETURN_TIME_CURVES_SQL = with_ctes(DIAGNOSES_CTE) + f"""
+, v AS (SELECT DISTINCT patientId, diagnosis, {REAL_DAY_SQL} AS day FROM diagnoses WHERE {REAL_DAY_SQL} IS NOT NULL),
+s AS (SELECT patientId, diagnosis, MIN(day) AS day FROM v GROUP BY ALL),
+t AS (
+  SELECT s.diagnosis, s.day, (SELECT MIN(v.day) FROM v WHERE v.patientId = s.patientId AND v.day > s.day) AS back,
+         (SELECT MAX(day) FROM v) AS last
+  FROM s),
+d AS (SELECT diagnosis, CAST(date_diff('day', day, COALESCE(back, last)) AS INTEGER) AS days, back IS NOT NULL AS back FROM t),
+c AS (SELECT diagnosis, days, COUNT(*) FILTER (back) AS returned FROM d GROUP BY ALL HAVING returned > 0),
+r AS (SELECT c.*, (SELECT COUNT(*) FROM d WHERE d.diagnosis = c.diagnosis AND d.days >= c.days) AS atRisk FROM c)
+SELECT diagnosis, days, atRisk, returned,
+       1 - product(1 - returned / atRisk) OVER (PARTITION BY diagnosis ORDER BY days) AS share
+FROM r
+"""

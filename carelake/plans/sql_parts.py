@@ -29,6 +29,10 @@ diagnoses AS (
   FROM diagnosis_fields
 )"""
 
+REAL_DAY_SQL = """CASE WHEN diagYear BETWEEN 1 AND 9999 AND diagMonth BETWEEN 1 AND 12 AND diagDay >= 1
+        AND diagDay <= day(last_day(make_date(diagYear, diagMonth, 1)))
+       THEN make_date(diagYear, diagMonth, diagDay) END"""
+
 PRESCRIPTIONS_CTE = f"""
 prescription_fields AS (
   SELECT file_name, line_no, line, string_split(line, ',') AS f FROM prescription_lines

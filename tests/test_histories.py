@@ -100,3 +100,18 @@ def test_workload_levels(spark):
         ("clinic", "north", "gp", 3, 2, 1, 2), ("clinic", "north", "unknown", 1, 1, 1, 1), ("clinic", "unknown", "unknown", 1, 1, 1, 1),
         ("network", "", "", 5, 3, 3, 3), ("region", "north", "", 4, 2, 2, 3), ("region", "unknown", "", 1, 1, 1, 1),
     ]
+
+
+def test_record_that_applied_on_the_day(spark, tmp_path):
+    late = dt.datetime(2024, 2, 1, 23, 59)
+    folder = write(
+        spark, tmp_path,
+        patient_lines={"a.csv": (None, ["1,Ann,Elm,1980-1-1"]), "b.csv": (late, ["1,Ann,Oak,1980-1-1", "1,Ann,Ash,1980-1-1", "2,Bo,Fir,1990-1-1"])},
+        diagnosis_lines={"d.csv": (None, [
+            "1,1,2024-1-31,flu,0", "1,1,2024-2-1,flu,0", "1,1,2024-2-1,flu,0", "1,1,2024-2-30,flu,0", "2,1,2024-1-31,flu,0", "2,1,2025-1-1,flu,0", "9,1,2024-3-1,flu,0",
+        ])},
+    )
+    got = jobs.diagnosis_with_record_then(spark, folder).orderBy("line_no").collect()
+    assert [(r.patientId, r.version, r.address) for r in got] == [
+        (1, 1, "Elm"), (1, 3, "Ash"), (1, 3, "Ash"), (1, None, None), (2, None, None), (2, 1, "Fir"), (9, None, None)
+    ]
