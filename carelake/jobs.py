@@ -25,6 +25,7 @@ from carelake.plans import (
     matching,
     mining,
     networks,
+    outbreaks,
     pathways,
     profiles,
     quality,
@@ -442,6 +443,10 @@ def diagnosis_share_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.diagnosis_share_anomalies(diagnoses(spark, data_dir))
 
 
+def outbreak_clusters(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    return outbreaks.outbreak_clusters(diagnoses(spark, data_dir), days)
+
+
 def diagnosis_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     return forecast.diagnosis_forecast(diagnoses(spark, data_dir), year)
 
