@@ -29,6 +29,7 @@ from carelake.plans import (
     pathways,
     profiles,
     quality,
+    reach,
     regions,
     report,
     series,
@@ -189,6 +190,14 @@ def region_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.region_workload(diagnoses(spark, data_dir), read_feed(spark, data_dir, "sites"))
 
 
+def patient_reach(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Write a summary of the patients of each region and month, and report the past ``months`` months from them."""
+    summaries = write_new(
+        reach.reach_summaries(diagnoses(spark, data_dir), read_feed(spark, data_dir, "sites")), "patient_summaries"
+    )
+    return reach.patient_reach(summaries, months)
+
+
 # --- profiles ---------------------------------------------------------------
 
 def month_top_diagnosis_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
