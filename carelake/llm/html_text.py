@@ -5,10 +5,11 @@ being labelled content and one for being labelled boilerplate; neighbouring bloc
 and blocks of the same container share edges that cost something when their labels
 differ.  The cheapest labelling is a minimum cut, found by maximum flow.
 
-Costs have two parts.  Markup speaks for itself where it can: elements such as
-``nav`` or ``article``, roles, and words in class names and ids.  A logistic model
-of the text (share of links, length, punctuation) covers the rest.  It is trained on
-blocks with plain markup, from a sample of pages.
+Costs add up two kinds of evidence.  A logistic model looks at the text: links, length,
+punctuation, and how much text its container holds next to the fullest one.  It is trained on
+blocks of pages that name their parts, and works as well on pages that don't.
+Markup adds what elements such as ``nav`` or ``article`` say, and less for words in
+class names, which text and neighbours can outvote.
 
 Character references are decoded, white space in a block becomes one space, and
 blocks are joined by one space.  A null or empty page, and one without content, has
@@ -33,8 +34,16 @@ from carelake.llm.frames import texts
 
 # Pages that the text model is trained on at most.
 FIT_PAGES = 2_000
-# What plain markup weighs against the text model, and what an edge weighs.
-MARKUP = 8.0
+# The text model's say is at most this, for or against content.
+TEXT_LIMIT = 2.5
+# What markup adds: for an article; for parts that are never article text, which can stand
+# in one; and for a class name or id.  Other text beside an article is less likely part of it.
+ARTICLE = 3.0
+NOT_ARTICLE = -6.5
+NAME = -1.5
+BESIDE_ARTICLE = -1.5
+INVISIBLE = -50.0
+# What an edge weighs.
 BESIDE = 0.5
 SAME_CONTAINER = 1.0
 
@@ -49,92 +58,116 @@ _NAME_PARTS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup, or never text of the page.
-OPAQUE = frozenset("script style title textarea noscript template iframe object svg math canvas audio video".split())
+OPAQUE = frozenset("script style title textarea noscript template iframe object svg annotation canvas audio video".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small "
-    "span strike strong sub sup time tt u var wbr img".split()
+    "span strike strong sub sup time tt u var wbr img math semantics mrow mi mn mo ms mtext msub msup mfrac msqrt".split()
 )
+# Elements that hold text of the container around them; all other block elements are containers.
+TEXT_ELEMENTS = frozenset("p li h1 h2 h3 h4 h5 h6 ul ol dl dt dd blockquote pre table tbody tr td th figure figcaption".split())
 # Elements that a new element of the same kind closes.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table select".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog head select button".split())
+BOILERPLATE_ROLES = frozenset("navigation contentinfo complementary search form menu menubar dialog alertdialog".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation "
     "newsletter notice notices notification pager pagination popup promo promoted promotion reactions recommended "
-    "related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
-    "contentinfo complementary".split()
+    "related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 # Names that still hold inside an element marked as an article.
 DISCUSSION = frozenset("comment comments disqus replies respond reactions related recommended".split())
 CONTENT_NAMES = frozenset("article story".split())
 
 
+# Without pages that name their parts, long sentences in a full container are content, links are not.
+START_WEIGHTS = np.array([-2.5, -3.0, 2.0, 0.5, 0.5, 3.0, -2.0])
+
+
 class Block(NamedTuple):
-    """A run of text: the verdict of the markup (-1, 0 or 1), features, and the containers around it."""
+    """A run of text with its markup's evidence for content, text features, and number of its container."""
 
     text: str
-    markup: int
+    markup: float
     features: tuple[float, ...]
     container: int
 
 
+class _Element(NamedTuple):
+    """An open element: its evidence with that of the elements around it, and whether they discuss the article."""
+
+    tag: str
+    markup: float
+    discussion: bool
+    container: int
+
+
 @lru_cache(100_000)
-def _verdict(tag: str, attributes: str) -> int:
-    """What an element's own markup says: 2 discussion, -1 boilerplate, 1 content, 3 main content, 0 nothing."""
-    if tag in BOILERPLATE_TAGS:
-        return -1
-    names, role = set(), ""
+def _evidence(tag: str, attributes: str) -> tuple[str, float]:
+    """What an element's own markup says: a kind (main, article, discussion, hidden, header or none) and evidence."""
+    names, role, value = set(), "", ""
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return -1
+            return "hidden", INVISIBLE
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
-            return -1
+            return "hidden", INVISIBLE
         if name in ("class", "id"):
             names.update(x.lower() for x in _NAME_PARTS.findall(value))
         if name == "role":
             role = value.lower()
-            names.add(role)
     if tag in ("html", "body"):
-        return 0
+        return "", 0.0
+    if tag in BOILERPLATE_TAGS or role in BOILERPLATE_ROLES:
+        return "", NOT_ARTICLE
     if names & DISCUSSION:
-        return 2
-    if tag == "main" or role == "main":
-        return 3
-    if tag == "article" or role == "article":
-        return 1
-    if tag == "header" or names & BOILERPLATE_NAMES:
-        return -1
-    return 1 if names & CONTENT_NAMES else 0
+        return "discussion", NOT_ARTICLE
+    if "main" in (tag, role):
+        return "main", ARTICLE
+    if "article" in (tag, role):
+        return "article", ARTICLE
+    if tag == "header" or role == "banner":
+        return "header", NOT_ARTICLE
+    return "", NAME * bool(names & BOILERPLATE_NAMES) - NAME * bool(names & CONTENT_NAMES)
+
+
+def _open(tag: str, attributes: str, around: _Element, container: int) -> _Element:
+    """An element within another: evidence adds up, but an article has its say once, and a header in it is part of it."""
+    kind, own = _evidence(tag, attributes)
+    discussion = around.discussion or kind == "discussion"
+    if kind in ("main", "article"):
+        # An article in a discussion is a comment.
+        own = 0.0 if discussion or around.markup >= ARTICLE else own
+        if kind == "main" and not discussion:
+            return _Element(tag, max(ARTICLE, around.markup), discussion, container)
+    elif kind == "header" and around.markup >= ARTICLE + NAME:
+        own = 0.0
+    return _Element(tag, around.markup + own, discussion, container)
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page, in page order."""
-    found: list[Block] = []
-    # Open elements: tag, verdict so far, and a number that names a container.
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    # Text, evidence, container, and the share of links.
+    found: list[tuple[str, float, int, float]] = []
+    stack = [_Element("", 0.0, False, 0)]
+    containers = 1
     parts: list[str] = []
-    linked = count = position = 0
-    in_link = 0
+    linked = position = in_link = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, state, container = next(x for x in reversed(stack) if x[0] not in INLINE)
-            n = len(text)
-            stops = sum(map(text.count, ".,;:!?"))
-            found.append(Block(text, (state > 0) - (state < 0), (
-                1.0, min(1.0, linked / n), min(n, 400) ** 0.5 / 20, min(1.0, 10 * stops / n), float(text[-1] in ".!?\"'"),
-            ), container))
+            holder = next(x for x in reversed(stack) if x.tag not in INLINE)
+            found.append((text, holder.markup, holder.container, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
     def close(index: int) -> None:
         nonlocal in_link
-        in_link -= sum(x[0] == "a" for x in stack[index:])
+        in_link -= sum(x.tag == "a" for x in stack[index:])
         del stack[index:]
 
     while match := _TOKEN.match(page, position):
@@ -154,10 +187,10 @@ def blocks(page: str) -> list[Block]:
             flush()
         if match["end"]:
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
+                if stack[i].tag == tag:
                     close(i)
                     break
-                if tag in INLINE and stack[i][0] not in INLINE:
+                if tag in INLINE and stack[i].tag not in INLINE:
                     break
             continue
         if tag in VOID:
@@ -169,28 +202,36 @@ def blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             closes = SIBLINGS.get(tag, frozenset())
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == "p" or stack[i][0] in closes:
+                if stack[i].tag == "p" or stack[i].tag in closes:
                     close(i)
                     if tag not in ("tr",):
                         break
-                elif stack[i][0] not in INLINE and (not closes or stack[i][0] in LISTS):
+                elif stack[i].tag not in INLINE and (not closes or stack[i].tag in LISTS):
                     break
-        state, own = stack[-1][1], _verdict(tag, match["attributes"])
-        if own == 3:
-            state = 1
-        elif own == 2:
-            state = -2  # an article in a discussion is a comment
-        elif own == -1 and not (tag == "header" and state > 0):
-            state = min(state, -1)
-        elif own == 1 and tag == "article" and state == -1 and stack[-1][0] not in BOILERPLATE_TAGS:
-            state = 1
-        elif own == 1 and state == 0:
-            state = 1
-        count += 1
         in_link += tag == "a"
-        stack.append((tag, state, count if tag not in ("p", "li") else stack[-1][2]))
+        container = stack[-1].container
+        if tag not in INLINE and tag not in TEXT_ELEMENTS and tag not in ("html", "body"):
+            container, containers = containers, containers + 1
+        stack.append(_open(tag, match["attributes"], stack[-1], container))
     flush()
-    return found
+    return _with_features(found, containers)
+
+
+def _with_features(found: list[tuple[str, float, int, float]], containers: int) -> list[Block]:
+    """Blocks with the features of the text model."""
+    held = [0.0] * containers
+    for text, _, container, links in found:
+        held[container] += len(text) * (1 - links)
+    most = max(held) or 1.0
+    out = []
+    for text, markup, container, links in found:
+        n = len(text)
+        stops = sum(map(text.count, ".,;:!?"))
+        out.append(Block(text, markup, (
+            1.0, links, min(n, 400) ** 0.5 / 20, min(1.0, 10 * stops / n), float(text[-1] in ".!?\"'"),
+            held[container] / most, float("\u00a9" in text),
+        ), container))
+    return out
 
 
 def cheapest_labels(pull: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -216,32 +257,42 @@ def cheapest_labels(pull: list[float], edges: list[tuple[int, int, float]]) -> l
         near[i] = {}
     if not free:
         return labels
-    # Maximum flow along shortest paths from nodes with a surplus to nodes with a need.
-    while True:
-        came = {i: i for i in free if pull[i] > 1e-9}
-        queue, goal = deque(came), None
-        while queue and goal is None:
-            i = queue.popleft()
-            for j, room in near[i].items():
-                if room > 1e-9 and j not in came:
-                    came[j] = i
-                    if pull[j] < -1e-9:
-                        goal = j
-                        break
-                    queue.append(j)
-        if goal is None:
-            for i in came:
-                labels[i] = True
-            return labels
-        path = [goal]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(-pull[goal], pull[path[-1]], *(near[a][b] for b, a in zip(path, path[1:])))
-        for b, a in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
-        pull[goal] += flow
-        pull[path[-1]] -= flow
+    # Maximum flow: each node with a surplus sends it along shortest paths to nodes with a need.
+    for source in sorted(free):
+        while source in free and pull[source] > 1e-9:
+            came, queue, goal = {source: source}, deque([source]), None
+            while queue and goal is None:
+                i = queue.popleft()
+                for j, room in near[i].items():
+                    if room > 1e-9 and j in free and j not in came:
+                        came[j] = i
+                        if pull[j] < -1e-9:
+                            goal = j
+                            break
+                        queue.append(j)
+            if goal is None:
+                # Nothing that the rest can still reach is in need, so no later path leads through here.
+                for i in came:
+                    labels[i] = True
+                free.difference_update(came)
+                break
+            path = [goal]
+            while path[-1] != source:
+                path.append(came[path[-1]])
+            flow = min(-pull[goal], pull[source], *(near[a][b] for b, a in zip(path, path[1:])))
+            for b, a in zip(path, path[1:]):
+                near[a][b] -= flow
+                near[b][a] += flow
+            pull[goal] += flow
+            pull[source] -= flow
+    return labels
+
+
+def pulls(found: list[Block], weights: np.ndarray) -> list[float]:
+    """How much each block gains as content: the text model's say, within limits, and that of the markup."""
+    rest = BESIDE_ARTICLE if any(b.markup >= ARTICLE for b in found) else 0.0
+    say = np.clip(np.array([b.features for b in found]) @ weights, -TEXT_LIMIT, TEXT_LIMIT)
+    return [float(t) + b.markup + (rest if b.markup < ARTICLE + NAME else 0.0) for t, b in zip(say, found)]
 
 
 def main_text(page: str, weights: np.ndarray) -> str:
@@ -249,9 +300,7 @@ def main_text(page: str, weights: np.ndarray) -> str:
     found = blocks(page)
     if not found:
         return ""
-    # Where markup names the content, text that it says nothing about is likely something else.
-    rest = -0.5 if any(b.markup > 0 for b in found) else 0.0
-    pull = [float(np.dot(weights, b.features)) + MARKUP * (b.markup or rest) for b in found]
+    pull = pulls(found, weights)
     edges, latest = [], {}
     for i, block in enumerate(found):
         if i:
@@ -262,8 +311,13 @@ def main_text(page: str, weights: np.ndarray) -> str:
     return " ".join(b.text for b, keep in zip(found, cheapest_labels(pull, edges)) if keep)
 
 
+def named_parts(found: list[Block]) -> list[Block]:
+    """The blocks of a page that has an article, each of which its markup then tells apart."""
+    return found if any(b.markup >= ARTICLE for b in found) else []
+
+
 def fit_text_model(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", max_pages: int = FIT_PAGES):
-    """Weights of the text features, learned from blocks whose markup is plain.
+    """Weights of the text features, learned from pages whose markup names the article.
 
     Of more than ``max_pages`` pages, those with the lowest hash of the id are used.
     """
@@ -272,15 +326,15 @@ def fit_text_model(pages: DataFrame, id_col: str = "page_id", html_col: str = "h
     @F.arrow_udf("array<double>")
     def rows(column: pa.Array) -> pa.Array:
         return pa.array([
-            [x for b in blocks(t) if b.markup for x in (b.markup, *b.features)] for t in texts(column)
+            [x for b in named_parts(blocks(t)) for x in (b.markup, *b.features)] for t in texts(column)
         ], pa.list_(pa.float64()))
 
     sample = pages.join(F.broadcast(chosen), id_col).select(rows.asNondeterministic()(html_col)).toArrow()
-    size = len(Block("", 0, (0.0,) * 5, 0).features)
+    size = len(START_WEIGHTS)
     table = np.array(sample[0].combine_chunks().flatten(), float).reshape(-1, size + 1)
     content, x = table[:, 0] > 0, table[:, 1:]
     if content.all() or not content.any():
-        return np.array([-1.0, -3.0, 2.0, 1.0, 1.0])  # long sentences are content, links are not
+        return START_WEIGHTS
     # Both kinds of blocks weigh the same; the ridge keeps a clean split finite.
     weight = np.where(content, 0.5 / content.sum(), 0.5 / (~content).sum()) * 1000
     w, ridge = np.zeros(size), np.eye(size)

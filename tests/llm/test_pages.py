@@ -1,16 +1,18 @@
 """Main text of hand-written pages, and the minimum cut against all labellings."""
 
+import time
 from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from carelake.llm import html_text
 
 LONG = "This is a full sentence of the story, with a clause and an end. Another one follows it, and then a third."
-WEIGHTS = np.array([-1.0, -3.0, 2.0, 1.0, 1.0])
+WEIGHTS = html_text.START_WEIGHTS
 
 
 @pytest.mark.parametrize("page, text", [
@@ -24,6 +26,14 @@ WEIGHTS = np.array([-1.0, -3.0, 2.0, 1.0, 1.0])
      "<div class='cookie-notice'>We use cookies.</div>", f"{LONG} Short. {LONG}"),
     ("<script>var t='</p><article>no</article>';</script><main>1 < 2<span>3</span> <!-- <p>no --></main>", "1 < 23"),
     (f"<article title='a>b'><p>{LONG}</article", LONG),
+    # A class name is outvoted by the article around it and by its own text.
+    (f"<article><p>{LONG}</p><section class='share-prices'><p>{LONG}</p></section></article>", f"{LONG} {LONG}"),
+    (f"<article><p>{LONG} <math><mi>x</mi><mo>=</mo><mn>1</mn></math></p></article>", f"{LONG} x=1"),
+    # Parts without a telling tag or name are told by their text.
+    (f"<div class='meny'><a href='/'>Hjem</a> <a href='/om'>Om oss</a></div><div><h1>A title</h1><p>{LONG}</p><p>{LONG}</p></div>"
+     "<div class='bunn'>&copy; 2024 Avisen</div>", f"A title {LONG} {LONG}"),
+    (f"<article><p>{LONG}</p><aside><p>{LONG}</p></aside><div id='comments'><p>{LONG}</p></div></article>", LONG),
+    (f"<div class='page-header'><main><p>{LONG}</p></main></div><p hidden>{LONG}</p>", LONG),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page, WEIGHTS) == text
@@ -49,4 +59,31 @@ def test_columns(spark):
     weights = html_text.fit_text_model(df)
     got = df.select("page_id", html_text.extract("html", weights).alias("main")).orderBy("page_id").collect()
     assert [r.main for r in got][:3] == [LONG, "", ""]
-    assert html_text.fit_text_model(df.limit(0)).shape == (5,)
+    assert (html_text.fit_text_model(df.limit(0)) == html_text.START_WEIGHTS).all()
+
+
+def test_neighbours_mend_a_label():
+    # The short line alone counts as boilerplate; cutting it out of its container costs more.
+    page = f"<div><p>{LONG}</p><p>Oslo</p><p>{LONG}</p></div><div>Oslo</div>"
+    found = html_text.blocks(page)
+    pull = html_text.pulls(found, np.array([-1.5, -3.0, 2.0, 0.5, 0.5, 0.8, -2.0]))
+    assert pull[0] > 0 > pull[1] and pull[3] < 0 < pull[2]
+    assert html_text.main_text(page, np.array([-1.5, -3.0, 2.0, 0.5, 0.5, 0.8, -2.0])) == f"{LONG} Oslo {LONG}"
+
+
+def test_long_undecided_pages_take_linear_time():
+    n = 40_000
+    pull = [0.4 if i % 3 else -0.7 for i in range(n)]
+    edges = [(i - 1, i, 0.5) for i in range(1, n)] + [(i - 2, i, 1.0) for i in range(2, n)]
+    start = time.process_time()
+    html_text.cheapest_labels(pull, edges)
+    assert time.process_time() - start < 10
+
+
+def test_pages_without_telling_tags(spark, data_root):
+    """Tags that name a page's parts turned into plain ones change few results."""
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    weights = html_text.fit_text_model(pages)
+    plain = F.regexp_replace("html", r"<(/?)(article|nav|footer|aside|header|main|section)\b", "<$1div")
+    got = pages.select(html_text.extract("html", weights).alias("a"), html_text.extract(plain, weights).alias("b")).collect()
+    assert sum(r.a == r.b for r in got) > 0.95 * len(got)
