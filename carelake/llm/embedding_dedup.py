@@ -5,9 +5,9 @@ hierarchical small-world graph; every vector of the label then searches every
 shard.  A search walks greedily to the nearest vectors with a beam of candidates,
 then follows links for as long as vectors are near enough, so a large group is found
 whole.  Before a shard answers, searches are audited against a full comparison for a
-sample of its vectors, and the beam is doubled until the recall suffices.  Each audited
-vector counts the same however many links it has, and those outside the largest group
-are judged on their own.  If no beam suffices that costs less than comparing everything,
+sample of its vectors and for near copies of some, such as other shards may hold, and the
+beam is doubled until the recall suffices.  Each audited vector counts the same however
+many links it has, and those outside the largest group are judged on their own.  If no beam suffices that costs less than comparing everything,
 the shard compares its vectors with all queries.  Every link is verified by its cosine
 in double precision.
 
@@ -35,6 +35,8 @@ SHARDS = 4
 SHARD_ROWS = 100_000
 MIN_RECALL = 0.99
 AUDITED = 128
+# Queries that one task answers for a shard, on average at most; more are spread over copies of the shard.
+QUERIES = 100_000
 # Vectors of a shard that are compared in the time a search takes for one place of its beam.
 BEAM_COST = 16
 # Queries that are compared with a whole shard at once.
@@ -148,11 +150,23 @@ class Shard:
         self.exact = False
         self._audit()
 
-    def _samples(self) -> list[list[tuple[int, np.ndarray]]]:
-        """Vectors with their true links to others: some of all, and some outside the largest group."""
+    def _near_copies(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Vectors just near enough to some of the shard's, with their true links: every shard has these."""
+        rng = np.random.default_rng(1)
+        units = self.units[rng.permutation(len(self.ids))[:AUDITED]]
+        aside = rng.normal(size=units.shape)
+        aside -= (aside * units).sum(axis=1, keepdims=True) * units
+        length = np.linalg.norm(aside, axis=1, keepdims=True)
+        cosine = min(1.0, self.min_cosine + (1 - self.min_cosine) / 4)
+        # In one dimension nothing lies aside.
+        copies = np.where(length > 1e-9, cosine * units + (1 - cosine**2) ** 0.5 * aside / np.maximum(length, 1e-9), units)
+        return [(u, np.flatnonzero(true)) for u, true in zip(copies, copies @ self.units.T >= self.min_cosine)]
+
+    def _samples(self) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+        """Vectors with their true links: some of all with links, some outside the largest group, and near copies."""
         order = np.random.default_rng(0).permutation(len(self.ids))
-        everywhere: list[tuple[int, np.ndarray]] = []
-        outside: list[tuple[int, np.ndarray]] = []
+        everywhere: list[tuple[np.ndarray, np.ndarray]] = []
+        outside: list[tuple[np.ndarray, np.ndarray]] = []
         hub = None
         # Most vectors may have no links, so more than one block can be needed.
         for start in range(0, min(len(order), 16 * AUDITED), AUDITED):
@@ -166,10 +180,11 @@ class Shard:
             linked = true.any(axis=1)
             apart = linked & ~hub[block] & ~(true & hub).any(axis=1)
             for rows, sample in ((linked, everywhere), (apart, outside)):
-                sample += [(int(block[k]), np.flatnonzero(true[k])) for k in np.flatnonzero(rows)[:AUDITED - len(sample)]]
+                chosen = np.flatnonzero(rows)[:AUDITED - len(sample)]
+                sample += [(self.units[block[k]], np.flatnonzero(true[k])) for k in chosen]
             if len(outside) == AUDITED:
                 break
-        return [x for x in (everywhere, outside) if x]
+        return [x for x in (everywhere, outside, self._near_copies()) if x]
 
     def _audit(self) -> None:
         """Double the beam until searches for each sample find enough of their links, or compare everything."""
@@ -180,9 +195,9 @@ class Shard:
                 break
             self.graph.beam *= 2
 
-    def _recall(self, sample: list[tuple[int, np.ndarray]]) -> float:
+    def _recall(self, sample: list[tuple[np.ndarray, np.ndarray]]) -> float:
         """Mean share of its links that the search for a vector finds."""
-        return float(np.mean([np.isin(true, self.search(self.units[i], None)).mean() for i, true in sample]))
+        return float(np.mean([np.isin(true, self.search(unit, None)).mean() for unit, true in sample]))
 
     def search(self, unit: np.ndarray, start: int | None) -> np.ndarray:
         found = self.graph.within(unit, self.min_cosine - 1e-5, start)
@@ -262,12 +277,18 @@ def near_duplicates(
     )
     group = ["label", "dims"]
     sized = distinct.withColumn("dims", F.size("v"))
-    sizes = sized.groupBy(*group).agg(F.greatest(F.lit(shards), F.ceil(F.count(F.lit(1)) / SHARD_ROWS)).alias("parts"))
+    n = F.count(F.lit(1))
+    sizes = sized.groupBy(*group).agg(
+        F.greatest(F.lit(shards), F.ceil(n / SHARD_ROWS)).alias("parts"), F.ceil(n / QUERIES).alias("slices")
+    )
     placed = sized.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("id"), "parts"))
-    members = placed.select(*group, F.col("own").alias("shard"), F.lit(False).alias("query"), "id", "copies", "v")
-    used = members.select(*group, "shard").distinct()
-    queries = placed.join(used, group).select(*group, "shard", F.lit(True).alias("query"), "id", "copies", "v")
-    key = F.concat_ws("/", F.col("label").cast("string"), "dims", "shard").alias("key")
+    # Each slice of a label's queries has its own copy of every shard.
+    slices = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    members = placed.select(*group, F.col("own").alias("shard"), slices, F.lit(False).alias("query"), "id", "copies", "v")
+    used = placed.select(*group, F.col("own").alias("shard")).distinct()
+    part = F.pmod(F.xxhash64("id", F.lit("slice")), "slices").alias("slice")
+    queries = placed.join(used, group).select(*group, "shard", part, F.lit(True).alias("query"), "id", "copies", "v")
+    key = F.concat_ws("/", F.col("label").cast("string"), "dims", "shard", "slice").alias("key")
     found = store(
         members.unionByName(queries).select(key, "query", "id", "copies", "v")
         .repartition("key").sortWithinPartitions("key", "query")

@@ -183,8 +183,10 @@ def apply_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     # Usually a few rows: then the texts need no shuffle.
     if bands.count() <= MAX_BROADCAST_BANDS:
         bands = F.broadcast(bands)
-    measured = docs.withColumn("quality", measure(text_col, model)).withColumn(
-        "_lang", F.coalesce(F.col(lang_col), F.lit(""))
+    # The input's columns travel in one struct, so that their names can't clash with others.
+    measured = docs.select(
+        F.struct(*[c for c in docs.columns if c.lower() != "quality"]).alias("row"),
+        F.coalesce(F.col(lang_col), F.lit("")).alias("_lang"), measure(text_col, model).alias("quality"),
     )
     q = F.col("quality")
     failed = (q["n_words"] < MIN_WORDS) | (q["n_repeat_words"] > MAX_REPEATED_SHARE * q["n_words"])
@@ -192,6 +194,5 @@ def apply_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     width = BAND_WIDTH * F.sqrt(F.col("_spread") ** 2 + 1 / F.greatest(q["n_bytes"], F.lit(1)))
     usual = F.coalesce(F.abs(q["surprise"] - F.col("_middle")) <= width, F.lit(True))
     return measured.join(bands, "_lang", "left").select(
-        *[c for c in docs.columns if c != "quality"],
-        q.withField("base_failed", failed).withField("kept", ~failed & usual).alias("quality"),
+        "row.*", q.withField("base_failed", failed).withField("kept", ~failed & usual).alias("quality"),
     )

@@ -56,10 +56,6 @@ class Ranking(NamedTuple):
     threshold: float
     scale: float
 
-    def score(self, x: np.ndarray) -> np.ndarray:
-        logit = self.scale * (x @ self.weights - self.threshold) + np.log(THRESHOLD / (1 - THRESHOLD))
-        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-
 
 def fit_pairs(x: np.ndarray, good: np.ndarray, rounds: int = 60, seed: int = 7) -> Ranking:
     """Fit a ranking on feature rows and their marks, by Newton steps on the pairwise logistic loss."""
@@ -81,34 +77,42 @@ def fit_pairs(x: np.ndarray, good: np.ndarray, rounds: int = 60, seed: int = 7)
     return Ranking(w, float(np.quantile(raw, 1 - good.mean())), 1.0)
 
 
-def fit_ranking(
+def _raw_scores(text: str | Column, weights: np.ndarray) -> Column:
+    """Score of a text column before it is mapped to 0 to 1."""
+
+    @F.arrow_udf("double")
+    def raw(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([float(features(t) @ weights) if len(weights) else 0.0 for t in utf8(batch)], pa.float64())
+
+    return raw.asNondeterministic()(text)
+
+
+def rank_documents(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
     max_rows: int = FIT_ROWS,
-) -> Ranking:
-    """Fit weights on labelled documents, and the threshold on all of them.
+) -> tuple[DataFrame, Ranking]:
+    """``id_col`` and ``score`` (0 to 1) of every document, and the ranking behind them.
 
-    Of more than ``max_rows`` labels, the weights come from those with the lowest hash of the id.
+    Of more than ``max_rows`` labels, the weights come from those with the lowest hash
+    of the id; the threshold comes from all.  Each text is read once for its score.
     """
-    marked = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).alias("_label"))
-    chosen = marked.orderBy(F.xxhash64(id_col), "_label").limit(max_rows)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    marked = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("_label"))
+    chosen = marked.orderBy(F.xxhash64("id"), "_label").limit(max_rows)
 
     @F.arrow_udf("array<double>")
     def rows(column: pa.Array) -> pa.Array:
         return pa.array([features(t) for t in utf8(column)], pa.list_(pa.float64()))
 
-    table = docs.join(F.broadcast(chosen), id_col).select(rows.asNondeterministic()(text_col), "_label").toArrow()
+    table = texts.join(F.broadcast(chosen), "id").select(rows.asNondeterministic()("text"), "_label").toArrow()
     x = np.array(table[0].to_pylist(), float)
     ranking = fit_pairs(x, table[1].to_numpy() == 1)
-    if not ranking.weights.any() or marked.count() <= max_rows:
-        return ranking
-
-    @F.arrow_udf("double")
-    def raw(column: pa.Array) -> pa.Array:
-        return pa.array([float(features(t) @ ranking.weights) for t in utf8(column)], pa.float64())
-
-    # Scored before the join, so that no text is shuffled.
-    scored = docs.select(id_col, raw.asNondeterministic()(text_col).alias("_raw")).join(marked, id_col)
-    return ranking._replace(threshold=label_quantile(store(scored.select("_raw", "_label"), "labelled-scores")))
+    scored = store(texts.select("id", _raw_scores("text", ranking.weights).alias("_raw")), "quality-scores")
+    if ranking.weights.any():
+        ranking = ranking._replace(threshold=label_quantile(scored.join(marked, "id")))
+    logit = (F.col("_raw") - F.lit(ranking.threshold)) * ranking.scale + float(np.log(THRESHOLD / (1 - THRESHOLD)))
+    return scored.select(F.col("id").alias(id_col), (1 / (1 + F.exp(-logit))).alias("score")), ranking
 
 
 def label_quantile(scored: DataFrame) -> float:
@@ -120,15 +124,3 @@ def label_quantile(scored: DataFrame) -> float:
     ranks = [(low + 0.5) / n, min(low + 1.5, n - 0.5) / n]
     a, b = scored.agg(F.percentile_approx("_raw", ranks, 1_000_000)).first()[0]
     return a + (b - a) * (place - low)
-
-
-def score(text: str | Column, ranking: Ranking) -> Column:
-    """Quality score (``double``, 0 to 1) of a text column."""
-
-    @F.arrow_udf("double")
-    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = [features(t) for t in utf8(batch)]
-            yield pa.array(ranking.score(np.array(rows)) if len(ranking.weights) else [0.5] * len(rows), pa.float64())
-
-    return scores.asNondeterministic()(text)

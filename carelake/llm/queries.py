@@ -79,23 +79,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels")
-    ranking = quality_ranking.fit_ranking(docs, labels.where(~held_out("doc_id", 5)))
-    return docs.select(
-        "doc_id", held_out("doc_id", 5).alias("held_out"), quality_ranking.score("text", ranking).alias("score")
-    ).withColumn("predicted", (F.col("score") >= quality_ranking.THRESHOLD).cast("int"))
+    scored, _ = quality_ranking.rank_documents(docs, labels.where(~held_out("doc_id", 5)))
+    return scored.select("doc_id", held_out("doc_id", 5).alias("held_out"), "score").withColumn(
+        "predicted", (F.col("score") >= quality_ranking.THRESHOLD).cast("int")
+    )
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain counts and the verdict of the quality rules for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return perplexity.apply_rules(docs).select("doc_id", "quality.*")
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return perplexity.apply_rules(docs).select("doc_id", *(f"quality.{c}" for c in columns))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document, learned from nine tenths of them."""
     docs = read_table(spark, data_dir, "documents").withColumn("train", ~held_out("doc_id", 10))
     scored = maxent.score(docs, "train")
-    return scored.withColumn("held_out", held_out("doc_id", 10))
+    return scored.select("doc_id", held_out("doc_id", 10).alias("held_out"), *scored.columns[1:])
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ from carelake.llm.frames import store, utf8
 
 # Shingle hashes whose bits are counted at once.
 _BLOCK = 1 << 14
+# Variants of fingerprints that one task makes.
+VARIANTS_PER_TASK = 2_000_000
 
 
 def text_fingerprint(text: bytes, shingle: int) -> int:
@@ -72,8 +74,11 @@ def near_fingerprints(prints: DataFrame, column: str, max_distance: int = 2) ->
     """
     near, far = max_distance // 2, (max_distance + 1) // 2
     masks = _flips(far)
+    distinct = prints.select(F.col(column).alias("a")).where("a IS NOT NULL").distinct()
+    # Spread by the rows that are about to be made, as the fingerprints alone fill few tasks.
+    tasks = distinct.count() * len(masks) // VARIANTS_PER_TASK + 1
     variants = (
-        prints.select(F.col(column).alias("a")).where("a IS NOT NULL").distinct()
+        distinct.repartition(tasks)
         .select("a", F.posexplode(F.lit(masks)).alias("i", "mask"))
         # For an odd distance, one end of a pair is a step nearer than the other.
         .select("a", F.col("a").bitwiseXOR(F.col("mask")).alias("variant"),

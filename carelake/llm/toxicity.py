@@ -4,8 +4,8 @@ With ordered grades 0 to K, the chance of a grade above k is the logistic functi
 of w.x - cut(k): one set of weights w serves all cuts, which rise with k.  The
 features x are the terms that a document holds: lower-case words, and the first
 four to six letters of words so that inflected forms count alike.  Only terms that
-are clearly more frequent in documents marked toxic enter the model, at most
-``MAX_TERMS``.  The output is the expected grade.
+are clearly more frequent in documents marked toxic enter the model.  The output is
+the expected grade.
 
 Labels mark documents as toxic or not.  Grades above 0 follow from how many toxic
 terms a marked document holds, so that the model can tell one slip from constant
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from carelake.llm.frames import store, utf8
 
 FIT_ROWS = 20_000
-MAX_TERMS = 5_000
 MIN_DOCS = 3
 PREFIXES = (4, 5, 6)
 # A toxic document with so many toxic terms has the next grade.
@@ -93,20 +92,23 @@ def fit_severity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     max_rows: int = FIT_ROWS,
 ) -> Severity:
-    """Fit on labelled documents, each text once; of more than ``max_rows`` labels, the lowest id hashes."""
+    """Fit on labelled documents; of more than ``max_rows`` labels, those with the lowest id hashes.
+
+    Copies of a text count once, as toxic if one of them is marked so.
+    """
     chosen = (
-        labels.where(F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).alias("_label"))
-        .orderBy(F.xxhash64(id_col), "_label").limit(max_rows)
+        labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+        .orderBy(F.xxhash64("id"), "label").limit(max_rows)
     )
+    marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
 
     @F.arrow_udf("array<binary>")
     def found(column: pa.Array) -> pa.Array:
         return pa.array([list(terms(t)) for t in utf8(column)], pa.list_(pa.binary()))
 
     sample = store(
-        docs.join(F.broadcast(chosen), id_col).dropDuplicates([text_col])
-        .select(F.xxhash64(text_col).alias("doc"), F.col("_label").cast("int").alias("label"),
-                found.asNondeterministic()(text_col).alias("terms")),
+        marked.groupBy("text").agg(F.max("label").cast("int").alias("label"))
+        .select(F.xxhash64("text").alias("doc"), "label", found.asNondeterministic()("text").alias("terms")),
         "toxic-sample",
     )
     bad, all_docs = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
@@ -119,7 +121,7 @@ def fit_severity(
     share = bad / all_docs
     excess = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     kept = counts.where((F.col("bad") >= MIN_DOCS) & (F.col("bad") > 0.5 * F.col("n")) & (excess > 4))
-    names = [bytes(r[0]) for r in kept.orderBy(excess.desc(), "term").limit(MAX_TERMS).select("term").collect()]
+    names = [bytes(r[0]) for r in kept.orderBy(excess.desc(), "term").select("term").collect()]
     if not names:
         return Severity({}, np.full(1, 30.0))
     index = {t: i for i, t in enumerate(names)}
