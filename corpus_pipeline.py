@@ -24,7 +24,8 @@ from carelake.llm.queries import ranks_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return perplexity.apply_rules(docs).where("quality.kept").select(*docs.columns)
+    rows = docs.select("text", "lang", F.struct("*").alias("row"))
+    return perplexity.apply_rules(rows).where("quality.kept").select("row.*")
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,11 +41,11 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     compared like all others.
     """
     # Stored, as the keys would differ if they were generated again.
-    keyed = store(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    found = simhash.near_duplicates(keyed.select(rank.alias("rank"), "text"), id_col="rank")
-    first = found.where("doc_id._row = component_id._row").select("doc_id._row")
-    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
+    keyed = store(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    rank = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "key")
+    found = simhash.near_duplicates(keyed.select(rank.alias("rank"), "row.text"), id_col="rank")
+    first = found.where("doc_id.key = component_id.key").select("doc_id.key")
+    return keyed.join(first, "key", "left_semi").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
