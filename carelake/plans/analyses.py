@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.grouping import count_by_key, group_argmax, top_k, top_one
 from carelake.operators.joins import joined_pair_counts
-from carelake.plans.sql_parts import DIAGNOSES_CTE, PATIENTS_CTE, PRESCRIPTIONS_CTE, with_ctes
+from carelake.plans.sql_parts import DIAGNOSES_CTE, PATIENTS_CTE, with_ctes
 
 
 def cohort_count(patients: DataFrame, year: int = 1999) -> DataFrame:
@@ -117,13 +117,3 @@ SELECT diagYear, date, diagnosisCount FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY diagYear ORDER BY diagnosisCount DESC, date) AS rn
   FROM per_date) WHERE rn = 1
 """
-
-LARGEST_PRESCRIPTION_PER_YEAR_SQL = with_ctes(DIAGNOSES_CTE, PRESCRIPTIONS_CTE) + """
-, pairs AS (
-  SELECT d.diagYear, d.date, p.prescriptionId, COUNT(*) AS medCount
-  FROM diagnoses d JOIN prescriptions p ON d.prescriptionId = p.prescriptionId
-  GROUP BY 1, 2, 3)
-SELECT diagYear, date, prescriptionId, medCount FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY diagYear ORDER BY medCount DESC, date, prescriptionId) AS rn
-  FROM pairs) WHERE rn = 1
-"""

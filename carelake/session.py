@@ -42,12 +42,6 @@ def build_session(master: str | None = None, app_name: str = "carelake", **conf:
     return builder.getOrCreate()
 
 
-def apply_recommended(spark: SparkSession) -> None:
-    """Apply the runtime-settable recommended settings to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_folder(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, or None when the session names none.
 

@@ -6,7 +6,6 @@ from carelake.sources.feeds import (
     read_feed,
     scan_text_lines,
     table_path,
-    write_table,
 )
 
-__all__ = ["LINE_COLUMNS", "publish", "read_feed", "scan_text_lines", "table_path", "write_table"]
+__all__ = ["LINE_COLUMNS", "publish", "read_feed", "scan_text_lines", "table_path"]

@@ -66,18 +66,6 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
-    """Write a result as Parquet to a new folder (an existing one is kept and the write fails).
-
-    The write is atomic per job through Spark's committer; pass ``mode``
-    ('append', or 'overwrite' where replacing is intended) to change that.
-    """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a result once and read it back, so later queries scan Parquet instead of recomputing.
 
