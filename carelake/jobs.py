@@ -272,20 +272,26 @@ def prescription_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_new(faults, "quarantine/prescription_lines")
 
 
-def legacy_diagnosis_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the legacy diagnosis export: good rows typed, faulty lines to a quarantine table."""
+def legacy_diagnosis_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the legacy diagnosis export: good rows typed, faulty lines to a quarantine table.
+
+    With ``out_dir`` they are its ``legacy_diagnoses`` and ``quarantine/legacy_diagnosis_lines``.
+    """
     rows, faults = quality.legacy_diagnosis_import(read_feed(spark, data_dir, LEGACY_DIAGNOSIS_FEED))
-    write_new(faults, "quarantine/legacy_diagnosis_lines")
-    return write_new(rows, "legacy_diagnoses")
+    write_new(faults, "quarantine/legacy_diagnosis_lines", out_dir)
+    return write_new(rows, "legacy_diagnoses", out_dir)
+
 
+def legacy_prescription_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the legacy prescription export: good rows typed, faulty lines to a quarantine table.
 
-def legacy_prescription_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the legacy prescription export: good rows typed, faulty lines to a quarantine table."""
+    With ``out_dir`` they are its ``legacy_prescriptions`` and ``quarantine/legacy_prescription_lines``.
+    """
     rows, faults = quality.legacy_prescription_import(
         read_feed(spark, data_dir, LEGACY_PRESCRIPTION_FEED)
     )
-    write_new(faults, "quarantine/legacy_prescription_lines")
-    return write_new(rows, "legacy_prescriptions")
+    write_new(faults, "quarantine/legacy_prescription_lines", out_dir)
+    return write_new(rows, "legacy_prescriptions", out_dir)
 
 
 def unknown_patient_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,9 +312,19 @@ def duplicate_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_patient_ids(patients(spark, data_dir))
 
 
-def patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the patient lines into a current patients table and return it."""
-    return write_new(quality.patient_upsert(patients(spark, data_dir, keep_arrival=True)), "current_patients")
+def patient_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, known: str | None = None
+) -> DataFrame:
+    """Merge the patient lines into the current patients table and return it.
+
+    ``known`` is the table that an earlier merge wrote; the new version goes to
+    ``current_patients`` in ``out_dir``.  Merging the same files again changes nothing.
+    """
+    rows = patients(spark, data_dir, keep_arrival=True)
+    if known:
+        rows = rows.unionByName(spark.read.parquet(known))
+    # The arrival time stays in the table, for the next merge.
+    return write_new(quality.patient_upsert(rows, keep_arrival=True), "current_patients", out_dir).drop("arrived_at")
 
 
 def patient_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,25 +351,31 @@ def diagnosis_spellings(spark: SparkSession, data_dir: str, ratio: float = 10) -
 
 # --- consolidated tables ----------------------------------------------------
 
-def record_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one diagnosis history from all five feeds, and their faulty lines to a quarantine table."""
+def record_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one diagnosis history from all five feeds, and their faulty lines to a quarantine table.
+
+    With ``out_dir`` they are its ``diagnosis_history`` and ``quarantine/all_feeds``.
+    """
     names = (DIAGNOSIS_FEED, LEGACY_DIAGNOSIS_FEED, PRESCRIPTION_FEED, LEGACY_PRESCRIPTION_FEED, PATIENT_FEED)
     feeds = {name: histories.first_deliveries(read_feed(spark, data_dir, name)) for name in names}
-    write_new(histories.quarantined(feeds), "quarantine/all_feeds")
-    return write_new(histories.record_warehouse(feeds), "diagnosis_history")
+    write_new(histories.quarantined(feeds), "quarantine/all_feeds", out_dir)
+    return write_new(histories.record_warehouse(feeds), "diagnosis_history", out_dir)
 
 
-def patient_history(spark: SparkSession, data_dir: str, known: str | None = None) -> DataFrame:
+def patient_history(
+    spark: SparkSession, data_dir: str, known: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Merge the patient lines into a new version of the patient history table and return it.
 
     ``known`` is the folder of patient deliveries that an earlier merge wrote; this
-    one writes its own, for the next.  A line that is already there is not added again.
+    one writes its own, for the next, to ``patient_deliveries`` in ``out_dir``, beside
+    ``patient_history``.  A line that is already there is not added again.
     """
     rows = patients(spark, data_dir, keep_arrival=True)
     if known:
         rows = spark.read.parquet(known).unionByName(rows)
-    deliveries = write_new(rows.dropDuplicates(["file_name", "line_no"]), "patient_deliveries")
-    return write_new(histories.patient_history(deliveries), "patient_history")
+    deliveries = write_new(rows.dropDuplicates(["file_name", "line_no"]), "patient_deliveries", out_dir)
+    return write_new(histories.patient_history(deliveries), "patient_history", out_dir)
 
 
 def diagnosis_with_record_then(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,18 +83,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_new(df: DataFrame, name: str) -> DataFrame:
+def write_new(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
     """Write a job's result to a new folder and return the table read back.
 
-    The folder is under the cluster's shared folder, or under the session's
-    warehouse when none is set.  A row that fails its checks fails the write,
-    which then commits nothing.
+    That is ``name`` in ``out_dir``, where nothing may stand yet.  Without
+    ``out_dir`` it is a folder of its own under the cluster's shared folder, or under
+    the session's warehouse when none is set.  A row that fails its checks fails the
+    write, which then commits nothing.
     """
     from carelake.session import scratch_path
 
     spark = df.sparkSession
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    path = scratch_path(spark, f"tables/{name}") or f"{warehouse}/{name}-{uuid.uuid4().hex}"
+    if out_dir:
+        path = f"{out_dir.rstrip('/')}/{name}"
+    else:
+        path = scratch_path(spark, f"tables/{name}") or f"{warehouse}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 

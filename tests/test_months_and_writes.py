@@ -86,3 +86,19 @@ def test_loads_write_tables_and_a_bad_line_leaves_none(spark, tmp_path):
     rejects = jobs.patient_line_rejects(spark, str(good))
     assert "/quarantine/patient_lines-" in rejects.inputFiles()[0]
     assert rejects.count() == 1
+
+
+def test_merging_the_same_files_into_known_tables_changes_nothing(spark, sf001, tmp_path):
+    first, second = f"{tmp_path}/first", f"{tmp_path}/second"
+    for job, table in ((jobs.patient_upsert, "current_patients"), (jobs.patient_history, "patient_deliveries")):
+        before = job(spark, sf001, out_dir=first)
+        after = job(spark, sf001, known=f"{first}/{table}", out_dir=second)
+        assert before.columns == after.columns and before.count() == after.count()
+        assert before.exceptAll(after).isEmpty()
+
+
+def test_quarantines_stand_beside_their_tables(spark, sf001, tmp_path):
+    for job, feed in ((jobs.legacy_diagnosis_import, "legacy_diagnosis_lines"), (jobs.legacy_prescription_import, "legacy_prescription_lines")):
+        good = job(spark, sf001, out_dir=str(tmp_path)).count()
+        faulty = spark.read.parquet(f"{tmp_path}/quarantine/{feed}").count()
+        assert faulty > 0 and good + faulty == spark.read.parquet(f"{sf001}/{feed}.parquet").count()
