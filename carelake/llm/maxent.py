@@ -4,12 +4,20 @@ The chance of a word is that of its class, given the words before it, times that
 of the word in its class. A word's class is a hash of its last two bytes, which
 tell languages and word forms apart.  The softmax over classes sums weights of
 hashed features: the class of the last word, that of the word before it (a skip
-feature), and the pair of both.  Within a class, words weigh by their counts in
-the training documents; a small constant leaves room for unseen words.
-
-The gradient depends on the corpus only through the counts of (two words before,
-class).  Spark gathers those once over all training documents, and every training
-round is a Spark job that sums gradients over them.  Word counts grow with the
+feature), and the pair of both.
+
+Within a class, two more softmaxes choose the digits of the word's slot, a hash in
+base 16.  Their features are hashes of whole words: the last one (n-gram feature) and
+the one before it (skip feature), each with the digits chosen so far.  Without any such
+weight, digits have the chances of plain word counts.  Words that share a slot weigh by
+their counts in the training documents; a small constant leaves room in each slot for
+unseen words.
+
+The gradient of the classes depends on the corpus only through the counts of (two words
+before, class).  Spark gathers those once over all training documents, and every
+training round is a Spark job that sums gradients over them.  The gradient of the digits
+needs the words themselves, so each of its few rounds is a Spark job over all training
+texts.  Word counts grow with the
 corpus and never leave Spark: documents keep to blocks, each block gets the counts
 of its own words, and is scored with them.
 
@@ -41,6 +49,15 @@ ROUNDS = 24
 # tasks sum their gradient, and each sends 2 MB to the driver.
 GRADIENT_TASKS = 8
 
+DIGITS = 16
+SLOTS = DIGITS * DIGITS
+#: Rows of weights for the n-gram features of digits, and as many for the skip features.
+WORD_ROWS = 1 << 16
+WORD_ROUNDS = 2
+# A task sends 16 MB of sums however many tokens it reads, so each reads many.
+TOKENS_PER_TASK = 8_000_000
+_PIECES = 8
+
 _END = b" "  # no word holds a space
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -209,6 +226,119 @@ def train(counts: DataFrame, rounds: int = ROUNDS) -> Weights:
     return w
 
 
+class WordSlots:
+    """Softmaxes over the two digits of a word's slot in its class.
+
+    ``mass`` holds the smoothed word counts of all slots, by class; ``weights`` a row of
+    digits for each hashed n-gram feature and each hashed skip feature.
+    """
+
+    def __init__(self, mass: np.ndarray, weights: np.ndarray | None = None):
+        self.mass = mass.astype(float)
+        slots = self.mass.reshape(CLASSES, DIGITS, DIGITS)
+        first = slots.sum(axis=2)
+        self.plain = [
+            np.log(first / first.sum(axis=1, keepdims=True)).astype(np.float32),
+            np.log(slots / first[:, :, None]).reshape(-1, DIGITS).astype(np.float32),
+        ]
+        self.weights = np.zeros((2, WORD_ROWS, DIGITS), np.float32) if weights is None else weights
+
+    def choices(self, keys: np.ndarray, before: np.ndarray, skipped: np.ndarray) -> Iterator[tuple]:
+        """For both digits of each word: the digit, its two rows of weights, and the chances of all digits."""
+        slot = slot_of(keys)
+        for place, (node, digit) in enumerate([(slot // SLOTS, slot // DIGITS % DIGITS), (slot // DIGITS, slot % DIGITS)]):
+            rows = [_feature_rows(words, node * 4 + place * 2 + kind) for kind, words in enumerate((before, skipped))]
+            x = self.plain[place][node]
+            x += self.weights[0][rows[0]]
+            x += self.weights[1][rows[1]]
+            np.exp(x, out=x)
+            x /= x.sum(axis=1, keepdims=True)
+            yield digit, rows, x
+
+    def log_chances(self, keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the chance of each word's slot in its class."""
+        found = [np.zeros(0)]
+        for part in _slices(keys, *words_before(keys, sizes)):
+            here = np.arange(len(part[0]))
+            found.append(sum(np.log(np.maximum(x[here, digit], 1e-30), dtype=float) for digit, _, x in self.choices(*part)))
+        return np.concatenate(found)
+
+
+def slot_of(keys: np.ndarray) -> np.ndarray:
+    """Number of each word's slot, counted through all classes."""
+    return keys % CLASSES * SLOTS + keys // CLASSES % SLOTS
+
+
+def words_before(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the word before each token and of the one before that; texts start after two ends."""
+    end = word_keys([b""])[0]
+    starts = np.cumsum(sizes) - sizes
+    one, two = (np.concatenate([np.repeat(end, k), keys])[:len(keys)] for k in (1, 2))
+    one[starts], two[starts] = end[0], end[0]
+    two[starts[sizes > 1] + 1] = end[0]
+    return one, two
+
+
+def _feature_rows(words: np.ndarray, node: np.ndarray) -> np.ndarray:
+    mixed = words * np.int64(0x1E3779B97F4A7C15) ^ node * np.int64(0x632BE59BD9B4E019)
+    return (mixed * np.int64(0x2545F4914F6CDD1D) >> np.int64(24)) % WORD_ROWS
+
+
+def _slices(*columns: np.ndarray, size: int = 1 << 17) -> Iterator[list[np.ndarray]]:
+    for i in range(0, len(columns[0]), size):
+        yield [c[i:i + size] for c in columns]
+
+
+def train_words(texts: DataFrame, mass: np.ndarray, tokens: int, rounds: int = WORD_ROUNDS) -> WordSlots:
+    """Fit the weights of the digits to all ``texts``, which hold ``tokens`` tokens.
+
+    Every round sums, for each weight, how often its feature and digit were seen and how
+    often the model expects them; their difference is the gradient.  The step is half the
+    logarithm of their ratio, as two features share each choice.
+    """
+    model = WordSlots(mass)
+    context = texts.sparkSession.sparkContext
+    cells = WORD_ROWS * DIGITS
+    texts = texts.coalesce(max(1, tokens // TOKENS_PER_TASK))
+
+    def compare(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((2, 2, cells))
+            for batch in batches:
+                keys, _, sizes = word_keys([t.lower() for t in utf8(batch.column(0))])
+                for part in _slices(keys, *words_before(keys, sizes)):
+                    for digit, rows, x in shared.value.choices(*part):
+                        for kind, row in enumerate(rows):
+                            first = row * DIGITS
+                            sums[kind, 0] += np.bincount(first + digit, minlength=cells)
+                            sums[kind, 1] += np.bincount((first[:, None] + np.arange(DIGITS)).ravel(), x.ravel(), cells)
+            pieces = np.split(sums.astype(np.float32), _PIECES, axis=2)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(_PIECES), pa.int32()), pa.array([p.tobytes() for p in pieces])], names=["piece", "sums"]
+            )
+
+        return run
+
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                part = np.frombuffer(packed.as_buffer(), np.float32).reshape(2, 2, -1)
+                total[piece] = total.get(piece, 0) + part.astype(float)
+        for piece, sums in total.items():
+            step = (np.log((sums[:, 0] + 2) / (sums[:, 1] + 2)) / 2).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([step.tobytes()])], names=["piece", "step"])
+
+    for _ in range(rounds if tokens else 0):
+        shared = context.broadcast(model)
+        summed = texts.mapInArrow(compare(shared), "piece int, sums binary").repartition(_PIECES, "piece")
+        found = sorted(summed.mapInArrow(steps, "piece int, step binary").collect())
+        step = np.concatenate([np.frombuffer(r.step, np.float32).reshape(2, -1) for r in found], axis=1)
+        model = WordSlots(mass, model.weights + step.reshape(model.weights.shape))
+        shared.unpersist()
+    return model
+
+
 def score(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score all documents with a model learned from those where ``train_col`` is true.
 
@@ -227,16 +357,20 @@ def score(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str
                                    (F.min("block").over(same) == F.col("block")).alias("first")),
         "words",
     )
-    totals = np.zeros((2, CLASSES))
-    by_class = words.where("first AND n > 0").groupBy(F.pmod("key", F.lit(CLASSES)).alias("c"))
-    for c, n, different in by_class.agg(F.sum("n"), F.count(F.lit(1))).collect():
-        totals[:, c] = n, different
+    totals = np.zeros((2, CLASSES * SLOTS))
+    by_slot = words.where("first AND n > 0").groupBy(F.pmod("key", F.lit(CLASSES * SLOTS)).alias("s"))
+    for s, n, different in by_slot.agg(F.sum("n"), F.count(F.lit(1))).collect():
+        totals[:, slot_of(np.int64(s))] = n, different
     log_chances = train(store(count_contexts(blocks), "contexts")).log_chances(np.arange(CLASSES * SKIPS))
-    chances = docs.sparkSession.sparkContext.broadcast(log_chances.astype(np.float32))
     tokens, different = totals.sum(axis=1)
+    # One more word in each slot stands for the unseen ones.
+    mass = totals[0] + SMOOTHING * (totals[1] + 1)
+    slots = train_words(blocks.where("train").select("text"), mass, int(tokens))
+    model = docs.sparkSession.sparkContext.broadcast((log_chances.astype(np.float32), slots))
     kind = blocks.schema["doc_id"].dataType.simpleString()
 
     def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        class_chances, slots = model.value
         order = np.argsort(known := counts["key"].to_numpy())
         known, n = known[order], counts["n"].to_numpy()[order]
         rows = []
@@ -244,14 +378,14 @@ def score(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str
             keys, classes, sizes = word_keys([t.lower() for t in utf8(batch.column("text"))])
             c = n[np.searchsorted(known, keys)]
             base = np.log10((c + SMOOTHING) / (tokens + SMOOTHING * (different + 1)))
-            inside = (c + SMOOTHING) / (totals[0] + SMOOTHING * (totals[1] + 1))[classes]
-            model = np.log10(inside) + chances.value[contexts(classes, sizes), classes] / np.log(10)
+            inside = np.log((c + SMOOTHING) / slots.mass[slot_of(keys)]) + slots.log_chances(keys, sizes)
+            full = (inside + class_chances[contexts(classes, sizes), classes]) / np.log(10)
             starts = np.cumsum(sizes) - sizes
-            rows.append([sizes, *(np.add.reduceat(x, starts) for x in ((c > 0).astype(np.int64), base, model))])
-        sizes, hits, base, model = (np.concatenate(x) for x in zip(*rows)) if rows else [np.zeros(0)] * 4
+            rows.append([sizes, *(np.add.reduceat(x, starts) for x in ((c > 0).astype(np.int64), base, full))])
+        sizes, hits, base, full = (np.concatenate(x) for x in zip(*rows)) if rows else [np.zeros(0)] * 4
         return pa.table({
             "doc_id": texts["doc_id"], "n_tokens": sizes.astype(np.int64), "n_known": hits.astype(np.int64),
-            "train_tokens": np.full(len(sizes), tokens, np.int64), "base_score": base, "score": model,
+            "train_tokens": np.full(len(sizes), tokens, np.int64), "base_score": base, "score": full,
         })
 
     return blocks.select("block", "doc_id", "text").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
