@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import store
+from carelake.llm.frames import shuffled, store
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Each link (u, v) with the smallest of u's neighbours and u itself as m."""
     smallest = links.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    return links.join(smallest, "u")
+    return links.join(shuffled(smallest), "u")
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:

@@ -43,6 +43,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """The side of a join whose rows grow with the data.
+
+    Both sides are then sorted by the key.  Sending this one whole to every task would
+    build it in the driver's memory first, where it takes many times its size on disk.
+    """
+    return df.hint("merge")
+
+
 def held_out(id_col: str, folds: int) -> Column:
     """True for the fixed share 1/folds of ids that models never learn from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 0, F.lit(False))

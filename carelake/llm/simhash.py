@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
-from carelake.llm.frames import store, utf8
+from carelake.llm.frames import shuffled, store, utf8
 
 # Shingle hashes whose bits are counted at once.
 _BLOCK = 1 << 14
@@ -88,7 +88,7 @@ def near_fingerprints(prints: DataFrame, column: str, max_distance: int = 2) ->
         F.min("hub").alias("b"), F.min("a").alias("low"), F.max("a").alias("high")
     ).where("low < high AND b IS NOT NULL").select("variant", "b")
     return (
-        variants.join(shared, "variant").where("a != b").select("a", "b").distinct()
+        variants.join(shuffled(shared), "variant").where("a != b").select("a", "b").distinct()
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     )
 
@@ -108,9 +108,9 @@ def near_duplicates(
     links = near_fingerprints(prints, "fingerprint", max_distance)
     found = connected_components(links, "a", "b")
     smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = smallest.join(found, smallest["fingerprint"] == found["node"], "left").select(
+    groups = smallest.join(shuffled(found), smallest["fingerprint"] == found["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = groups.join(shuffled(names), "component").select("fingerprint", "component_id")
+    return prints.join(shuffled(named), "fingerprint").select("doc_id", "fingerprint", "component_id")

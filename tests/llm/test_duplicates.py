@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 import corpus_pipeline
 from carelake.llm import embedding_dedup, simhash
-from carelake.llm.components import connected_components
+from carelake.llm.components import _to_smallest, connected_components
 
 
 def components(nodes, links):
@@ -134,3 +134,13 @@ def test_rows_with_shared_or_missing_ids_are_compared(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in corpus_pipeline.keep_distinct(spark, df, "").collect()]
     assert sorted(got, key=str) == sorted([(3, one), (5, two), (None, three), (8, None)], key=str)
+
+
+def test_duplicates_are_joined_without_the_drivers_memory(spark):
+    docs = spark.createDataFrame([(i, f"some words of text {i % 7}") for i in range(40)], "doc_id long, text string")
+    found = simhash.near_duplicates(docs)
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    for df in (found, _to_smallest(links.toDF("u", "v"))):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
