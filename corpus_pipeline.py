@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import packing, perplexity, simhash, toxicity
-from carelake.llm.frames import read_table, store
+from carelake.llm.frames import read_table, shuffled, store
 from carelake.llm.queries import ranks_path
 
 
@@ -45,7 +45,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     rank = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "key")
     found = simhash.near_duplicates(keyed.select(rank.alias("rank"), "row.text"), id_col="rank")
     first = found.where("doc_id.key = component_id.key").select("doc_id.key")
-    return keyed.join(first, "key", "left_semi").select("row.*")
+    return keyed.join(shuffled(first), "key", "left_semi").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

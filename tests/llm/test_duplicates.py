@@ -144,3 +144,10 @@ def test_duplicates_are_joined_without_the_drivers_memory(spark):
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_distinct_documents_are_joined_without_the_drivers_memory(spark):
+    docs = spark.createDataFrame([(i, f"some words of text {i % 7}") for i in range(40)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(7))
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
