@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.operators import ingest
 from carelake.plans import voting
@@ -70,6 +71,25 @@ def test_epidemic_months_change_with_late_lines(spark):
     assert ("2024-01", "flu", 3, 3) in got
 
 
+def test_epidemic_months_compute_each_micro_batch_once(spark, monkeypatch):
+    root, landing, out, ckpt = _dirs()
+    _land(spark, landing, FILE_A)
+    monkeypatch.setattr(p, "_start", lambda stream, handler, *options: handler)
+    handle = p.start_epidemic_months(spark, landing, out, ckpt)
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        made.add(1)
+        return text
+
+    rows = [("2024-01", "1", "flu", 2), ("2024-01", "2", "flu", 1), ("2024-01", "3", "cold", 1)]
+    updates = spark.createDataFrame(rows, [*voting.KEYS, "diagnosis", "diagnosisCount"])
+    handle(updates.withColumn("yearMonth", counted("yearMonth")), 0)
+    assert made.value == 3
+    assert [tuple(r) for r in p.read_epidemic_months(spark, out).collect()] == [("2024-01", "flu", 2, 3)]
+
+
 def test_busiest_date_follows_new_files(spark):
     root, landing, out, ckpt = _dirs()
     _land(spark, landing, FILE_A)
