@@ -30,13 +30,12 @@ def start_silent_sites(
     reported once files of others show that the time is over.
     """
     log, alerts = BatchLog(f"{out_dir}/arrivals"), BatchLog(f"{out_dir}/alerts")
-    keep = _log_updates(log, KEYS, snapshot_every)
+    keep = _log_updates(spark, log, KEYS, snapshot_every)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        session = updates.sparkSession
         keep(updates, batch_id)
-        found = silences(log.read_latest(session, KEYS, upto=batch_id), days).select(*ALERT)
-        reported = alerts.read(session, upto=batch_id - 1)
+        found = silences(log.read_latest(spark, KEYS, upto=batch_id), days).select(*ALERT)
+        reported = alerts.read(spark, upto=batch_id - 1)
         if reported is not None:
             found = found.join(reported, ["feed", "site", "lastArrival"], "left_anti")
         alerts.write(found, batch_id)

@@ -11,6 +11,7 @@ from carelake.operators import ingest
 from carelake.plans import voting
 from carelake.sources.feeds import LINE_SCHEMA
 from carelake.streaming import pipelines as p
+from carelake.streaming.tables import BatchLog
 
 
 def _land(spark, landing, files):
@@ -236,3 +237,18 @@ def test_epidemic_change_of_diagnosis(spark):
     changes = [(r.batch_id, r.change, r.diagnosis, r.votes, r.doctors)
                for r in p.read_epidemic_changes(spark, out).orderBy("batch_id").collect()]
     assert changes == [(0, "appeared", "flu", 1, 1), (1, "changed", "cold", 2, 3)]
+
+
+def test_updates_take_few_files_however_many_partitions_the_state_has(spark):
+    root, landing, out, ckpt = _dirs()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    _land(spark, landing, {"d/s1/20240131_1.csv": (T1, [f"1,1,2024-01-{i % 31 + 1:02},flu{i},0" for i in range(40 * cores)])})
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(4 * cores))
+        _run(p.start_epidemic_months, spark, landing, out, ckpt)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    log = BatchLog(f"{out}/month_histogram").read(spark)
+    assert log.count() == 40 * cores
+    assert len(log.inputFiles()) <= cores
