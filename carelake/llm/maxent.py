@@ -46,7 +46,7 @@ PAIRS = 4096
 SMOOTHING = 0.1
 ROUNDS = 24
 # Context counts have a row for each class, however large the corpus; so many
-# tasks sum their gradient, and each sends 2 MB to the driver.
+# tasks sum their gradient.  One more adds these up, so the driver gets 4 MB a round.
 GRADIENT_TASKS = 8
 
 DIGITS = 16
@@ -57,6 +57,8 @@ WORD_ROUNDS = 2
 # A task sends 16 MB of sums however many tokens it reads, so each reads many.
 TOKENS_PER_TASK = 8_000_000
 _PIECES = 8
+_SLICE = 1 << 17
+_ONES = np.ones(DIGITS, np.float32)
 
 _END = b" "  # no word holds a space
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -205,18 +207,28 @@ def train(counts: DataFrame, rounds: int = ROUNDS) -> Weights:
                     g[1][before] += pull.sum(axis=0)
                     g[2] += pull
                     np.add.at(g[3], pair_feature(context), pull)
-            packed = np.concatenate(g).astype(np.float32).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([packed]), pa.array([tokens])], names=["g", "tokens"])
+            yield one_row(np.concatenate(g), tokens)
 
         return run
 
-    counts = counts.coalesce(GRADIENT_TASKS)
+    def one_row(g: np.ndarray, tokens: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([g.tobytes()]), pa.array([tokens])], names=["g", "tokens"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        g, tokens = np.zeros((sum(sizes), CLASSES)), 0
+        for batch in batches:
+            for part, n in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                g += np.frombuffer(part.as_buffer(), float).reshape(g.shape)
+                tokens += n
+        yield one_row(g, tokens)
+
+    counts, schema = counts.coalesce(GRADIENT_TASKS), "g binary, tokens long"
     for t in range(1, rounds + 1):
-        parts = counts.mapInArrow(gradient(Weights(*(x.astype(np.float32) for x in w))), "g binary, tokens long").collect()
-        tokens = sum(p.tokens for p in parts)
-        if not tokens:
+        parts = counts.mapInArrow(gradient(Weights(*(x.astype(np.float32) for x in w))), schema)
+        total = parts.repartition(1).mapInArrow(add, schema).first()
+        if total is None or not total.tokens:
             break
-        flat = sum(np.frombuffer(p.g, np.float32).astype(float) for p in parts).reshape(-1, CLASSES) / tokens
+        flat = np.frombuffer(total.g).reshape(-1, CLASSES) / total.tokens
         rate = 0.5 * (1 - (t - 1) / rounds)
         for k, g in enumerate(np.split(flat, np.cumsum(sizes)[:-1])):
             g = g - 1e-7 * w[k]
@@ -252,7 +264,7 @@ class WordSlots:
             x += self.weights[0][rows[0]]
             x += self.weights[1][rows[1]]
             np.exp(x, out=x)
-            x /= x.sum(axis=1, keepdims=True)
+            x /= (x @ _ONES)[:, None]
             yield digit, rows, x
 
     def log_chances(self, keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -266,7 +278,7 @@ class WordSlots:
 
 def slot_of(keys: np.ndarray) -> np.ndarray:
     """Number of each word's slot, counted through all classes."""
-    return keys % CLASSES * SLOTS + keys // CLASSES % SLOTS
+    return (keys & (CLASSES - 1)) * SLOTS + (keys >> (CLASSES.bit_length() - 1) & (SLOTS - 1))
 
 
 def words_before(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -281,10 +293,10 @@ def words_before(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _feature_rows(words: np.ndarray, node: np.ndarray) -> np.ndarray:
     mixed = words * np.int64(0x1E3779B97F4A7C15) ^ node * np.int64(0x632BE59BD9B4E019)
-    return (mixed * np.int64(0x2545F4914F6CDD1D) >> np.int64(24)) % WORD_ROWS
+    return (mixed * np.int64(0x2545F4914F6CDD1D) >> np.int64(24)) & (WORD_ROWS - 1)
 
 
-def _slices(*columns: np.ndarray, size: int = 1 << 17) -> Iterator[list[np.ndarray]]:
+def _slices(*columns: np.ndarray, size: int = _SLICE) -> Iterator[list[np.ndarray]]:
     for i in range(0, len(columns[0]), size):
         yield [c[i:i + size] for c in columns]
 
@@ -304,14 +316,19 @@ def train_words(texts: DataFrame, mass: np.ndarray, tokens: int, rounds: int = W
     def compare(shared):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((2, 2, cells))
+            # Used again for every slice, as new memory of this size costs about as much as the sums.
+            places, chances = np.empty((_SLICE, DIGITS), np.int64), np.empty((_SLICE, DIGITS))
             for batch in batches:
                 keys, _, sizes = word_keys([t.lower() for t in utf8(batch.column(0))])
                 for part in _slices(keys, *words_before(keys, sizes)):
+                    k = len(part[0])
                     for digit, rows, x in shared.value.choices(*part):
+                        chances[:k] = x
                         for kind, row in enumerate(rows):
                             first = row * DIGITS
                             sums[kind, 0] += np.bincount(first + digit, minlength=cells)
-                            sums[kind, 1] += np.bincount((first[:, None] + np.arange(DIGITS)).ravel(), x.ravel(), cells)
+                            np.add(first[:, None], np.arange(DIGITS), out=places[:k])
+                            sums[kind, 1] += np.bincount(places[:k].ravel(), chances[:k].ravel(), cells)
             pieces = np.split(sums.astype(np.float32), _PIECES, axis=2)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(_PIECES), pa.int32()), pa.array([p.tobytes() for p in pieces])], names=["piece", "sums"]
