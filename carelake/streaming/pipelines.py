@@ -297,25 +297,47 @@ def start_dedup_diagnosis_lines(
 ) -> StreamingQuery:
     """Keep each delivered line once, whatever file it was resent in.
 
-    A resent file ``x_resend.csv`` counts as ``x.csv``.  The query keeps, per
-    (source file, line number), the copy from the earliest arrival (null
-    arrival latest, then the smaller file name) in its checkpointed state;
-    batches log the keys whose kept copy changed.
+    A resent file ``x_resend.csv`` counts as ``x.csv``.  Of the copies of a
+    (source file, line number) the one from the earliest arrival stays (null
+    arrival latest, then the smaller file name).  Every batch logs the keys it
+    saw first, and those for which it brings an earlier copy.  The log holds
+    all keys seen, so none of them take memory between batches, and a batch
+    looks up only those of source files that were there before.
     """
     log = BatchLog(f"{out_dir}/dedup_lines")
-    lines = read_landing(spark, landing_dir, max_files_per_trigger, file_format)
-    source = F.regexp_replace("file_name", r"_resend\.csv$", ".csv")
+    source = F.regexp_replace("file_name", r"_resend\.csv$", ".csv").alias("source_file")
     order = F.struct(
         F.col("arrived_at").isNull().alias("a0"), F.col("arrived_at").alias("a1"),
         F.col("file_name").alias("a2"), F.col("line").alias("line"),
     )
-    kept = lines.groupBy(source.alias("source_file"), "line_no").agg(F.min(order).alias("k"))
-    kept = kept.select("source_file", "line_no", F.col("k.line").alias("line"))
-    return _start(kept, _log_updates(spark, log, ["source_file", "line_no"]), checkpoint_dir, available_now, "update")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.groupBy(source, "line_no").agg(F.min(order).alias("copy"))
+        seen = log.read(spark, upto=batch_id - 1)
+        if seen is not None:
+            again = batch.select(source).distinct().join(seen.select("source_file").distinct(), "source_file")
+            best = seen.join(F.broadcast(again), "source_file", "left_semi").groupBy("source_file", "line_no").agg(
+                F.min("copy").alias("before")
+            )
+            earlier = F.col("before").isNull() | (F.col("copy") < F.col("before"))
+            kept = kept.join(best, ["source_file", "line_no"], "left").where(earlier).drop("before")
+        log.write(kept, batch_id)
+
+    stream = read_landing(spark, landing_dir, max_files_per_trigger, file_format)
+    return _start(stream, handle, checkpoint_dir, available_now)
 
 
 def read_dedup_diagnosis_lines(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return BatchLog(f"{out_dir}/dedup_lines").read_latest(spark, ["source_file", "line_no"])
+    """The kept lines; only source files that several batches brought lines of are merged by line."""
+    log = BatchLog(f"{out_dir}/dedup_lines").read(spark)
+    if log is None:
+        return None
+    several = log.select("source_file", "batch_id").distinct().groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("batches")
+    ).where("batches > 1").select("source_file")
+    merged = latest_per_key(log.join(several, "source_file", "left_semi"), ["source_file", "line_no"])
+    once = log.join(several, "source_file", "left_anti").drop("batch_id")
+    return once.unionByName(merged).select("source_file", "line_no", F.col("copy.line").alias("line"))
 
 
 def start_late_diagnosis_lines(

@@ -252,3 +252,20 @@ def test_updates_take_few_files_however_many_partitions_the_state_has(spark):
     log = BatchLog(f"{out}/month_histogram").read(spark)
     assert log.count() == 40 * cores
     assert len(log.inputFiles()) <= cores
+
+
+def test_seen_lines_stay_in_the_log_and_not_in_memory(spark):
+    root, landing, out, ckpt = _dirs()
+    T0 = T1 - dt.timedelta(days=1)
+    _land(spark, landing, {"d/x.csv": (T1, ["A1", "B1"]), "d/y.csv": (T1, ["C"])})
+    _run(p.start_dedup_diagnosis_lines, spark, landing, out, ckpt)
+    # A later copy adds only its new line; an earlier one replaces the line it has.
+    _land(spark, landing, {"d/x_resend.csv": (T2, ["A2", "B2", "D2"])})
+    _run(p.start_dedup_diagnosis_lines, spark, landing, out, ckpt)
+    _land(spark, landing, {"d/x_resend.csv": (T0, ["A0"])})
+    query = _run(p.start_dedup_diagnosis_lines, spark, landing, out, ckpt)
+    assert query.lastProgress["stateOperators"] == []
+    log = BatchLog(f"{out}/dedup_lines").read(spark)
+    assert sorted((r.batch_id, r.line_no) for r in log.collect()) == [(0, 1), (0, 1), (0, 2), (1, 3), (2, 1)]
+    got = sorted(tuple(r) for r in p.read_dedup_diagnosis_lines(spark, out).collect())
+    assert got == [("d/x.csv", 1, "A0"), ("d/x.csv", 2, "B1"), ("d/x.csv", 3, "D2"), ("d/y.csv", 1, "C")]
