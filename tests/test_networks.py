@@ -1,9 +1,12 @@
 """Connected components against a plain union-find on the same edges."""
 
+import random
+
 import pytest
 
 from carelake import jobs
 from carelake.operators import ingest
+from carelake.operators.graph import neighbour_counts
 from carelake.plans import networks
 from tests.conftest import feed
 
@@ -131,3 +134,13 @@ def test_components_on_a_long_chain(spark):
     got = {r.patientId: (r.componentId, r.componentPatients)
            for r in networks.patient_doctor_components(d).collect()}
     assert got == {p: (1, n) for p in range(1, n + 1)}
+
+
+def test_neighbours_through_small_and_large_hubs_count_once(spark):
+    rng = random.Random(3)
+    links = {(h, rng.randrange(60)) for h in range(40) for _ in range(2 + h % 12)} | {(99, 77)}
+    edges = spark.createDataFrame(sorted(links), "hub int, member int")
+    want = {m: len({b for h, b in links if (h, m) in links} - {m}) for _, m in links}
+    for paired in (0, 5, 1024):
+        got = {r.member: r.neighbours for r in neighbour_counts(edges, "hub", "member", paired).collect()}
+        assert got == want
