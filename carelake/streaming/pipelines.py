@@ -189,14 +189,9 @@ def start_busiest_date(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         previous = snapshots.read_last(spark, upto=batch_id - 1)
-        candidates = updates.withColumn("fresh", F.lit(1))
-        if previous is not None:
-            candidates = candidates.unionByName(
-                previous.select("date", "diagnosisCount", F.lit(0).alias("fresh"))
-            )
-        # Per date keep the fresh total when the batch updated it.
-        current = latest_per_key(candidates.withColumnRenamed("fresh", "batch_id"), ["date"])
-        snapshots.write(top_one(current, "diagnosisCount", ["date"]), batch_id)
+        # A date in both has its new total in ``updates``, which is never below the old one.
+        candidates = updates if previous is None else updates.unionByName(previous.select("date", "diagnosisCount"))
+        snapshots.write(top_one(candidates, "diagnosisCount", ["date"]), batch_id)
 
     return _start(counts, handle, checkpoint_dir, available_now, "update")
 

@@ -101,6 +101,22 @@ def test_busiest_date_follows_new_files(spark):
     assert tuple(p.read_busiest_date(spark, out).first()) == ("2024-01-11", 3)
 
 
+def test_busiest_date_takes_new_totals_without_another_shuffle(spark, monkeypatch):
+    root, landing, out, ckpt = _dirs()
+    plans, write = [], BatchLog.write
+
+    def spy(log, df, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(log, df, batch_id)
+
+    monkeypatch.setattr(BatchLog, "write", spy)
+    for n, arrived in enumerate((T1, T2)):  # the leader's own total grows in the second batch
+        _land(spark, landing, {f"d/{n}.csv": (arrived, ["1,1,2024-01-10,flu,0", "2,2,2024-01-10,flu,0", "3,3,2024-01-11,x,0"])})
+        _run(p.start_busiest_date, spark, landing, out, ckpt)
+    assert tuple(p.read_busiest_date(spark, out).first()) == ("2024-01-10", 4)
+    assert len(plans) == 2 and not any("hashpartitioning" in plan for plan in plans)
+
+
 def test_bad_file_stops_the_load_and_keeps_earlier_files(spark):
     root, landing, out, ckpt = _dirs()
     _land(spark, landing, FILE_A)
